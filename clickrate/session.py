@@ -26,6 +26,18 @@ DEFAULT_CONF = {
 }
 
 
+def _workers_can_import() -> None:
+    """Let local Python workers import this package from where the driver did.
+
+    Workers of a ``local`` session inherit the driver's environment; on a
+    cluster the package is shipped with the job (``--py-files`` or a wheel).
+    """
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
@@ -33,6 +45,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in DEFAULT_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if (spark.sparkContext.master or "").startswith("local"):
+        _workers_can_import()
     return spark
 
 
