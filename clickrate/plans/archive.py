@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickrate.operators import events as ev
 from clickrate.operators import stats as st
@@ -53,7 +54,7 @@ def distinct_ips_per_site_day(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("host", "day").agg(F.count(F.lit(1)).alias("distinct_ips"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normal_url(urls: pd.Series) -> pd.Series:
     return urls.map(lambda u: unicodedata.normalize("NFC", u.strip()).lower())
 
@@ -142,3 +143,31 @@ def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the click topic's rejected records to a quarantine table and return it."""
     rejected = ev.malformed_records(tables.topic_records(spark, folder))
     return write_table(spark, rejected, "quarantine")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+IP_DAILY_ACTIVITY_SQL = """
+SELECT ip, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type = 'click')::BIGINT AS clicks,
+       count(*) FILTER (WHERE event_type = 'impression')::BIGINT AS impressions,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM archived_events GROUP BY ALL
+"""
+
+NEW_IPS_PER_DAY_SQL = """
+SELECT day, count(*)::BIGINT AS new_ips FROM (
+  SELECT ip, CAST(min(event_time) AT TIME ZONE 'UTC' AS DATE) AS day FROM archived_events GROUP BY ip
+) GROUP BY day
+"""
+
+DISTINCT_IPS_PER_SITE_DAY_SQL = """
+SELECT s.host, CAST(a.event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT a.ip)::BIGINT AS distinct_ips
+FROM archived_events a JOIN sites s ON a.url = s.host GROUP BY ALL
+"""
+
+HEAVY_HITTERS_DAILY_SQL = """
+WITH c AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, ip, count(*) AS n FROM archived_events GROUP BY ALL),
+t AS (SELECT day, sum(n) AS total FROM c GROUP BY day)
+SELECT c.day, c.ip, c.n::DOUBLE AS est_events FROM c JOIN t USING (day) WHERE c.n >= 0.01 * t.total
+"""

@@ -96,3 +96,24 @@ def consumer_lag_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return positions.join(lag, ["group_id", "kafka_partition", "hour"], "left").select(
         "group_id", "kafka_partition", "hour", "position", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, kafka_partition, commit_time, committed_offset FROM offset_commits),
+p AS (SELECT *, max(committed_offset) OVER (PARTITION BY group_id, kafka_partition ORDER BY commit_time, committed_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max FROM c)
+SELECT group_id, kafka_partition, commit_time, committed_offset, previous_max FROM p WHERE committed_offset < previous_max
+"""
+
+RESUME_FROM_COMMITS_SQL = """
+WITH l AS (
+  SELECT kafka_partition, arg_max(committed_offset, (commit_time, committed_offset)) AS resume_offset
+  FROM offset_commits WHERE group_id = 'bot-detector' AND topic = 'clicks' GROUP BY kafka_partition
+),
+r AS (SELECT DISTINCT kafka_partition, kafka_offset FROM topic_records WHERE topic = 'clicks')
+SELECT l.kafka_partition, l.resume_offset,
+       (SELECT count(*) FROM r WHERE r.kafka_partition = l.kafka_partition AND r.kafka_offset >= l.resume_offset)::BIGINT AS pending_records
+FROM l
+"""

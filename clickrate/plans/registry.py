@@ -94,3 +94,57 @@ def blocked_share_by_site(spark: SparkSession, folder: str) -> DataFrame:
         listed_n.alias("listed_events"),
         F.when(events_n > 0, listed_n.cast("double") / events_n.cast("double")).alias("listed_share"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+UNEXPIRED_ENTRIES_SQL = """
+SELECT DISTINCT ip, last_seen, detected_at, expires_at, batch_id FROM bot_registry
+WHERE detected_at <= TIMESTAMPTZ '2026-12-07 00:00:00+00' AND TIMESTAMPTZ '2026-12-07 00:00:00+00' < expires_at
+"""
+
+ACTIVE_BOTS_SQL = """
+SELECT ip, max(expires_at) AS listed_until FROM bot_registry
+WHERE detected_at <= TIMESTAMPTZ '2026-12-07 00:00:00+00' AND TIMESTAMPTZ '2026-12-07 00:00:00+00' < expires_at
+GROUP BY ip
+"""
+
+REGISTRY_PRUNE_EXPIRED_SQL = """
+SELECT DISTINCT ip, last_seen, detected_at, expires_at, batch_id FROM bot_registry
+WHERE expires_at > TIMESTAMPTZ '2026-12-07 12:00:00+00'
+"""
+
+REGISTRY_OVERLAPS_SQL = """
+WITH e AS (SELECT DISTINCT ip, last_seen, detected_at, expires_at, batch_id FROM bot_registry),
+n AS (SELECT row_number() OVER () AS id, * FROM e),
+o AS (
+  SELECT DISTINCT a.ip, a.id FROM n a JOIN n b ON a.ip = b.ip AND a.id <> b.id
+  WHERE a.detected_at < b.expires_at AND b.detected_at < a.expires_at
+    AND a.detected_at < a.expires_at AND b.detected_at < b.expires_at
+)
+SELECT n.ip, count(*)::BIGINT AS entries, count(o.id)::BIGINT AS overlapping_entries
+FROM n LEFT JOIN o ON n.id = o.id GROUP BY n.ip HAVING count(o.id) > 0
+"""
+
+REGISTRY_LISTING_INTERVALS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM bot_registry WHERE detected_at < expires_at),
+s AS (
+  SELECT *, CASE WHEN max(expires_at) OVER (PARTITION BY ip ORDER BY detected_at, expires_at, last_seen, batch_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= detected_at THEN 0 ELSE 1 END AS new
+  FROM e
+),
+g AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY detected_at, expires_at, last_seen, batch_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM s)
+SELECT ip, min(detected_at) AS listed_from, max(expires_at) AS listed_until, count(*)::BIGINT AS entries
+FROM g GROUP BY ip, island
+"""
+
+LISTED_IPS_PER_HOUR_SQL = """
+WITH b AS (SELECT date_trunc('day', min(detected_at) AT TIME ZONE 'UTC') AS a,
+                  date_trunc('day', max(detected_at) AT TIME ZONE 'UTC') + INTERVAL 23 HOUR AS z FROM bot_registry),
+h AS (SELECT unnest(generate_series(a, z, INTERVAL 1 HOUR)) AS hour FROM b)
+SELECT h.hour AT TIME ZONE 'UTC' AS hour, count(DISTINCT r.ip)::BIGINT AS listed_ips
+FROM h LEFT JOIN bot_registry r
+  ON r.detected_at <= h.hour AT TIME ZONE 'UTC' AND h.hour AT TIME ZONE 'UTC' < r.expires_at
+GROUP BY h.hour
+"""

@@ -251,3 +251,34 @@ def approx_arrival_delay_quantiles(spark: SparkSession, folder: str, accuracy: i
         F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q"),
     )
     return q.select("host", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the record jobs above.
+
+EXPORT_REPEATS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, count(*)::BIGINT AS copies FROM topic_records
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+READ_CLICK_TOPIC_SQL = """
+SELECT DISTINCT kafka_partition, kafka_offset, key, value, broker_time FROM topic_records WHERE topic = 'clicks'
+"""
+
+RESENT_LINES_SQL = """
+SELECT value, count(*)::BIGINT AS copies, min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM (SELECT DISTINCT kafka_partition, kafka_offset, value, broker_time FROM topic_records
+      WHERE topic = 'clicks' AND value IS NOT NULL)
+GROUP BY value HAVING count(*) >= 2
+"""
+
+PARTITION_LOAD_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, key, date_trunc('hour', broker_time AT TIME ZONE 'UTC') AS hour
+           FROM topic_records WHERE topic = 'clicks'),
+k AS (SELECT kafka_partition, hour, key, count(*) AS n FROM r WHERE key IS NOT NULL GROUP BY ALL),
+top AS (SELECT kafka_partition, hour, count(*) AS distinct_keys, arg_min(key, (-n, key)) AS top_key, max(n) AS top_n FROM k GROUP BY ALL)
+SELECT r.kafka_partition, r.hour AT TIME ZONE 'UTC' AS hour, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE r.key IS NULL)::BIGINT AS null_key_records,
+       coalesce(any_value(t.distinct_keys), 0)::BIGINT AS distinct_keys, any_value(t.top_key) AS top_key,
+       coalesce(any_value(t.top_n), 0)::BIGINT AS top_key_records
+FROM r LEFT JOIN top t USING (kafka_partition, hour) GROUP BY r.kafka_partition, r.hour
+"""
