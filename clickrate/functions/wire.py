@@ -29,6 +29,16 @@ IP_KEY_PATTERN = r'"ip":[^"]*"([^"]*)"'
 
 WIRE_FIELDS = ("type", "ip", "unix_time", "url")
 
+# A compact line in the writer's own layout whose strings hold no quote,
+# backslash or control character.  Such a line is valid JSON with exactly the
+# four members, and splitting it on double quotes puts type, ip, unix_time
+# and url at fixed positions, with nothing to unescape.
+CANONICAL_LINE = (
+    r'\A\{"type":"(?:click|impression)","ip":"[^"\\\x00-\x1f]*",'
+    r'"unix_time":"[+-]?[0-9]+","url":"[^"\\\x00-\x1f]*"\}\z'
+)
+CANONICAL_POSITIONS = {"type": 3, "ip": 7, "unix_time": 11, "url": 15}
+
 
 def _member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
@@ -51,12 +61,26 @@ def _single_object(value: Column) -> Column:
     return (as_array == 1) & as_member.isNotNull()
 
 
-def parse_wire(value: Column) -> Column:
-    """The line parsed as a JSON variant; null when it is not JSON at all."""
-    return F.try_parse_json(value)
+def is_canonical(value: Column) -> Column:
+    """True for lines in the compact canonical layout (see ``CANONICAL_LINE``)."""
+    return F.coalesce(value.rlike(CANONICAL_LINE), F.lit(False))
+
+
+def parse_wire(value: Column, canonical: Column | None = None) -> Column:
+    """The line parsed as a JSON variant; null when it is not JSON, or when canonical.
+
+    Canonical lines need no parser: their fields are read by position.
+    """
+    parsed = F.try_parse_json(value)
+    return parsed if canonical is None else F.when(~canonical, parsed)
 
 
-def wire_fields(v: Column, value: Column) -> dict[str, Column]:
+def _in_range(digits: Column) -> tuple[Column, Column]:
+    seconds = F.when(digits.rlike(EPOCH_DIGITS), digits.try_cast("bigint"))
+    return seconds, F.coalesce(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), F.lit(False))
+
+
+def wire_fields(v: Column, value: Column, canonical: Column | None = None) -> dict[str, Column]:
     """Decoded fields and ``is_valid`` from a parsed line ``v`` and its text ``value``.
 
     ``is_valid`` is true exactly when the line is one JSON object (JSON white
@@ -65,13 +89,14 @@ def wire_fields(v: Column, value: Column) -> dict[str, Column]:
     is ``click`` or ``impression``; ``unix_time`` is an optional sign and
     ASCII digits within the timestamp range.  ``ip`` and ``url`` are kept
     exactly as unescaped.  The fields of an invalid line are unspecified.
-    The costly trailing-text check comes last, so the generated code only
-    runs it for lines that passed every other check.
+
+    With ``canonical`` (see :func:`is_canonical`), canonical lines are read
+    by position and only the others use the parsed variant.  The costly
+    trailing-text check comes last, so generated code only runs it for
+    non-canonical lines that passed every other check.
     """
     kind = _member(v, "type")
-    digits = _member(v, "unix_time")
-    seconds = F.when(digits.rlike(EPOCH_DIGITS), digits.try_cast("bigint"))
-    in_range = seconds.between(MIN_EPOCH_S, MAX_EPOCH_S)
+    seconds, in_range = _in_range(_member(v, "unix_time"))
     valid = (
         v.isNotNull()
         & kind.isin(*EVENT_TYPES)
@@ -79,16 +104,28 @@ def wire_fields(v: Column, value: Column) -> dict[str, Column]:
         & _member_is_string(v, "ip")
         & _member_is_string(v, "unix_time")
         & _member_is_string(v, "url")
-        & F.coalesce(in_range, F.lit(False))
+        & in_range
         & _single_object(value)
     )
-    return {
+    fields = {
         "event_type": kind,
         "ip": _member(v, "ip"),
         "event_time": F.timestamp_seconds(F.when(in_range, seconds)),
         "url": _member(v, "url"),
         "is_valid": F.coalesce(valid, F.lit(False)),
     }
+    if canonical is None:
+        return fields
+    parts = F.split(value, '"')
+    fast_seconds, fast_in_range = _in_range(parts[CANONICAL_POSITIONS["unix_time"]])
+    fast = {
+        "event_type": parts[CANONICAL_POSITIONS["type"]],
+        "ip": parts[CANONICAL_POSITIONS["ip"]],
+        "event_time": F.timestamp_seconds(F.when(fast_in_range, fast_seconds)),
+        "url": parts[CANONICAL_POSITIONS["url"]],
+        "is_valid": fast_in_range,
+    }
+    return {name: F.when(canonical, fast[name]).otherwise(fields[name]) for name in fields}
 
 
 def epoch_seconds_text(ts: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrate.functions.wire import encode_line, ip_key, parse_wire, tick_of, wire_fields
+from clickrate.functions.wire import encode_line, ip_key, is_canonical, parse_wire, tick_of, wire_fields
 
 CLICKS_TOPIC = "clicks"
 RECORD_ID = ["kafka_partition", "kafka_offset"]
@@ -29,21 +29,42 @@ def read_click_topic(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame
     return topic_only(records, topic).dropDuplicates(RECORD_ID)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    Decoding is CPU-bound.  A large input is split by the file scan into far
+    more partitions than cores and passes through unchanged; a few small
+    files are redistributed round-robin so every core decodes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``event_type, ip, event_time, url, is_valid`` decoded from a wire line column.
 
-    The JSON parse sits in a generator of exactly one row per input row.  The
-    optimizer inlines neither projections nor filters through a generator, so
-    each line is parsed once however many fields and checks read the result.
+    Lines in the canonical compact layout are read by position.  The JSON
+    parse of the other lines sits in a generator of exactly one row per input
+    row: the optimizer inlines neither projections nor filters through a
+    generator, so each line is parsed at most once however many fields and
+    checks read the result.
     """
-    parsed = df.select("*", F.explode(F.array(parse_wire(F.col(value)))).alias("_parsed"))
-    fields = wire_fields(F.col("_parsed"), F.col(value))
+    flagged = df.withColumn("_canonical", is_canonical(F.col(value)))
+    parsed = flagged.select(
+        "*", F.explode(F.array(parse_wire(F.col(value), F.col("_canonical")))).alias("_parsed")
+    )
+    fields = wire_fields(F.col("_parsed"), F.col(value), F.col("_canonical"))
     return parsed.select(*df.columns, *[c.alias(name) for name, c in fields.items()])
 
 
 def decode_records(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
     """Every record of the topic with its decoded fields; copies not yet removed."""
-    return decode_lines(topic_only(records, topic))
+    records = topic_only(records, topic)
+    if not records.isStreaming:
+        records = spread_for_cpu(records)
+    return decode_lines(records)
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
