@@ -8,14 +8,15 @@ expression gives it.  The plan keeps Python to the IPs that need it:
    rows, are the only ones feedback can touch: an IP's first detection does
    not depend on feedback, and an IP never flagged and never listed is never
    suppressed;
-3. only their panes are grouped by IP and run through the tick transition
-   of :mod:`clickrate.operators.timeline` in ``applyInPandas``.  A group holds
-   at most one row per tick of the IP's active time, however many events the
-   IP sent.
+3. only their panes are hashed by IP, sorted, and run through the tick
+   transition of :mod:`clickrate.operators.timeline` in ``mapInPandas``, one
+   Python call per partition rather than per IP.  An IP holds at most one
+   row per tick of its active time, however many events it sent.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,33 +29,81 @@ TIMELINE_SCHEMA = (
     "kind string, ip string, tick_us bigint, event_count bigint, first_us bigint, "
     "last_us bigint, expires_us bigint, flagged boolean"
 )
-_INPUT_COLUMNS = ["ip", "kind", "tick_us", "event_count", "first_us", "last_us", "det_us", "exp_us"]
-
-
-def _timeline_fn(rule: Rule, want_windows: bool, want_suppressed: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ip = pdf["ip"].iloc[0]
-        panes = pdf[pdf["kind"] == "pane"]
-        seeds = pdf[pdf["kind"] == "seed"]
-        out = run_all(
-            panes["tick_us"].to_numpy(),
-            panes["event_count"].to_numpy(),
-            panes["first_us"].to_numpy(),
-            panes["last_us"].to_numpy(),
-            seeds["det_us"].to_numpy(),
-            seeds["exp_us"].to_numpy(),
+_INPUT_COLUMNS = ["ip", "tick_us", "event_count", "first_us", "last_us", "seeds"]
+
+
+_OUT_COLUMNS = ["kind", "ip", "tick_us", "event_count", "first_us", "last_us", "expires_us", "flagged"]
+
+
+def _run_groups(pdf: pd.DataFrame, rule: Rule, want_windows: bool, want_suppressed: bool) -> pd.DataFrame:
+    """Run the transition for every IP of a chunk sorted by IP; one output frame."""
+    ips = pdf["ip"].to_numpy()
+    cols = {c: pdf[c].to_numpy() for c in ("tick_us", "event_count", "first_us", "last_us")}
+    seeds = pdf["seeds"].to_numpy()
+    cuts = np.flatnonzero(ips[1:] != ips[:-1]) + 1
+    starts = np.concatenate([[0], cuts])
+    ends = np.concatenate([cuts, [len(ips)]])
+    out = {c: [] for c in _OUT_COLUMNS}
+
+    def emit(kind, ip, tick, n, lo, hi, exp, flag):
+        out["kind"].append(kind)
+        out["ip"].append(ip)
+        out["tick_us"].append(tick)
+        out["event_count"].append(n)
+        out["first_us"].append(lo)
+        out["last_us"].append(hi)
+        out["expires_us"].append(exp)
+        out["flagged"].append(flag)
+
+    for a, b in zip(starts, ends):
+        listed = seeds[a] if seeds[a] is not None else []
+        res = run_all(
+            cols["tick_us"][a:b],
+            cols["event_count"][a:b],
+            cols["first_us"][a:b],
+            cols["last_us"][a:b],
+            [int(x[0]) for x in listed],
+            [int(x[1]) for x in listed],
             rule,
             want_windows=want_windows,
             want_suppressed=want_suppressed,
         )
-        rows = [("entry", ip, d, None, None, last, exp, True) for d, last, exp in out.entries]
-        rows += [("window", ip, t, n, lo, hi, None, flag) for t, n, lo, hi, flag in out.windows]
-        rows += [("suppressed", ip, t, n, None, None, None, None) for t, n in out.suppressed]
-        frame = pd.DataFrame(rows, columns=["kind", "ip", "tick_us", "event_count", "first_us", "last_us", "expires_us", "flagged"])
-        for c in ("tick_us", "event_count", "first_us", "last_us", "expires_us"):
-            frame[c] = frame[c].astype("Int64")
-        frame["flagged"] = frame["flagged"].astype("boolean")
-        return frame
+        ip = ips[a]
+        for d, last, exp in res.entries:
+            emit("entry", ip, d, None, None, last, exp, True)
+        for t, n, lo, hi, flag in res.windows:
+            emit("window", ip, t, n, lo, hi, None, flag)
+        for t, n in res.suppressed:
+            emit("suppressed", ip, t, n, None, None, None, None)
+    frame = pd.DataFrame({"kind": pd.Series(out["kind"], dtype=object), "ip": pd.Series(out["ip"], dtype=object)})
+    for c in ("tick_us", "event_count", "first_us", "last_us", "expires_us"):
+        frame[c] = pd.array(out[c], dtype="Int64")
+    frame["flagged"] = pd.array(out["flagged"], dtype="boolean")
+    return frame
+
+
+def _timeline_batches(rule: Rule, want_windows: bool, want_suppressed: bool):
+    """``mapInPandas`` body over a partition sorted by IP.
+
+    Arrow batches may cut an IP's rows; the last IP of a batch is held back
+    and joined to the next batch, so every IP is run once with all its rows.
+    """
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = pdf["ip"].iloc[-1]
+            tail = (pdf["ip"] == last).to_numpy()
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if len(done):
+                yield _run_groups(done, rule, want_windows, want_suppressed)
+        if carry is not None and len(carry):
+            yield _run_groups(carry, rule, want_windows, want_suppressed)
 
     return run
 
@@ -82,29 +131,24 @@ def run_timelines(
     ``window`` (evaluated window statistics) or ``suppressed`` (discarded panes).
     """
     ips = feedback_ips(panes, rule, seeds)
-    pane_rows = panes.join(ips, "ip", "left_semi").select(
+    rows = panes.join(ips, "ip", "left_semi").select(
         "ip",
-        F.lit("pane").alias("kind"),
         F.unix_micros("tick").alias("tick_us"),
         F.col("event_count").cast("bigint").alias("event_count"),
         F.unix_micros("first_seen").alias("first_us"),
         F.unix_micros("last_seen").alias("last_us"),
-        F.lit(None).cast("bigint").alias("det_us"),
-        F.lit(None).cast("bigint").alias("exp_us"),
     )
-    rows = pane_rows
     if seeds is not None:
-        seed_rows = seeds.join(pane_rows.select("ip").distinct(), "ip", "left_semi").select(
-            "ip",
-            F.lit("seed").alias("kind"),
-            *[F.lit(None).cast("bigint").alias(c) for c in ("tick_us", "event_count", "first_us", "last_us")],
-            F.unix_micros("detected_at").alias("det_us"),
-            F.unix_micros("expires_at").alias("exp_us"),
+        # Each IP's seeded intervals travel with its panes as a short list
+        # (registry rows per IP are few: one per listing).
+        per_ip = seeds.groupBy("ip").agg(
+            F.collect_list(F.array(F.unix_micros("detected_at"), F.unix_micros("expires_at"))).alias("seeds")
         )
-        rows = rows.unionByName(seed_rows)
-    return rows.select(*_INPUT_COLUMNS).groupBy("ip").applyInPandas(
-        _timeline_fn(rule, want_windows, want_suppressed), TIMELINE_SCHEMA
-    )
+        rows = rows.join(per_ip, "ip", "left")
+    else:
+        rows = rows.withColumn("seeds", F.lit(None).cast("array<array<bigint>>"))
+    grouped = rows.select(*_INPUT_COLUMNS).repartition("ip").sortWithinPartitions("ip")
+    return grouped.mapInPandas(_timeline_batches(rule, want_windows, want_suppressed), TIMELINE_SCHEMA)
 
 
 def entries_of(timelines: DataFrame) -> DataFrame:

@@ -56,45 +56,62 @@ def merge_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def spread_to_windows(panes: DataFrame, rule: Rule) -> DataFrame:
-    """Copy each pane to the ``window_s / slide_s`` ticks whose window holds it.
+BLOCK_WINDOWS = 6
+
+
+def block_seconds(rule: Rule) -> int:
+    """Length of a time block: ``BLOCK_WINDOWS`` windows, a multiple of the slide."""
+    return BLOCK_WINDOWS * rule.window_s
 
-    A pane at tick ``p`` is inside the windows ending at ``p, p + slide, ...,
-    p + window - slide``.  The fan-out is a fixed, rule-bounded ``explode``.
-    """
-    offsets = F.sequence(F.lit(0), F.lit(rule.window_s - rule.slide_s), F.lit(rule.slide_s))
-    spread = panes.select("ip", "tick", "event_count", "first_seen", "last_seen", F.explode(offsets).alias("_offset"))
-    return spread.select(
-        "ip",
-        F.timestamp_seconds(F.unix_seconds("tick") + F.col("_offset")).alias("tick"),
-        "event_count",
-        "first_seen",
-        "last_seen",
-    )
 
+def _block_of(ts_seconds, rule: Rule):
+    return F.floor(ts_seconds / F.lit(block_seconds(rule))).cast("bigint")
 
-def window_stats(panes: DataFrame, rule: Rule) -> DataFrame:
-    """Sliding-window statistics at every tick where an IP has a pane in the window."""
-    return merge_stats(spread_to_windows(panes, rule), ["ip", "tick"])
 
+def route_to_blocks(panes: DataFrame, rule: Rule) -> DataFrame:
+    """Hash panes by ``(ip, block)``, each pane going to every block its windows end in.
 
-def heavy_ips(panes: DataFrame, rule: Rule) -> DataFrame:
-    """IPs with at least ``min_events`` events in all; only they can break the rule."""
-    totals = panes.groupBy("ip").agg(F.sum("event_count").alias("total"))
-    return totals.where(F.col("total") >= rule.min_events).select("ip")
+    A pane at tick ``p`` is in the windows ending at ``p .. p + window - slide``;
+    with blocks longer than a window those ends touch at most two blocks, so
+    at most ``window / block`` of the panes are sent twice.  Afterwards each
+    ``(ip, block)`` partition holds every pane of the windows ending in its
+    block: at most ``(block + window) / slide`` rows per IP, however many
+    events the IP sent.
+    """
+    first = _block_of(F.unix_seconds("tick"), rule)
+    last = _block_of(F.unix_seconds("tick") + F.lit(rule.window_s - rule.slide_s), rule)
+    routed = panes.select(
+        "ip", "tick", "event_count", "first_seen", "last_seen",
+        F.explode(F.array_distinct(F.array(first, last))).alias("_block"),
+    )
+    return routed.repartition("ip", "_block")
+
+
+def spread_to_windows(routed: DataFrame, rule: Rule) -> DataFrame:
+    """Copy each routed pane to the window ends inside its block (rule-bounded fan-out)."""
+    offsets = F.sequence(F.lit(0), F.lit(rule.window_s - rule.slide_s), F.lit(rule.slide_s))
+    spread = routed.select("ip", "_block", "tick", "event_count", "first_seen", "last_seen", F.explode(offsets).alias("_offset"))
+    end = F.unix_seconds("tick") + F.col("_offset")
+    return spread.where(_block_of(end, rule) == F.col("_block")).select(
+        "ip", "_block", F.timestamp_seconds(end).alias("tick"), "event_count", "first_seen", "last_seen"
+    )
 
 
-def candidate_panes(panes: DataFrame, rule: Rule) -> DataFrame:
-    """Panes of IPs that could reach ``min_events`` in some window.
+def window_stats(panes: DataFrame, rule: Rule, min_events: int | None = None) -> DataFrame:
+    """Sliding-window statistics at every tick where an IP has a pane in the window.
 
-    A window's count never exceeds the IP's total, so light IPs are dropped
-    before the window fan-out.  The join is a semi-join on ``ip``; adaptive
-    execution broadcasts the IP list when its measured size is small and
-    falls back to a sort-merge join otherwise.
+    One exchange: panes are routed to ``(ip, block)`` partitions and every
+    window ending in a block is merged inside its partition (the aggregate's
+    keys include the block, so no second shuffle is planned).  With
+    ``min_events``, blocks whose panes hold fewer events in all are skipped
+    before the fan-out, since none of their windows can reach the minimum.
     """
-    if rule.min_events <= 1:
-        return panes
-    return panes.join(heavy_ips(panes, rule), "ip", "left_semi")
+    routed = route_to_blocks(panes, rule)
+    if min_events and min_events > 1:
+        total = F.sum("event_count").over(Window.partitionBy("ip", "_block"))
+        routed = routed.withColumn("_total", total).where(F.col("_total") >= min_events).drop("_total")
+    merged = merge_stats(spread_to_windows(routed, rule), ["ip", "_block", "tick"])
+    return merged.drop("_block")
 
 
 def flag_bots(windows: DataFrame, rule: Rule) -> DataFrame:
@@ -103,8 +120,8 @@ def flag_bots(windows: DataFrame, rule: Rule) -> DataFrame:
 
 
 def flagged_windows(panes: DataFrame, rule: Rule) -> DataFrame:
-    """``flag_bots(window_stats(panes))``, fanning out only the panes that can flag."""
-    return flag_bots(window_stats(candidate_panes(panes, rule), rule), rule)
+    """``flag_bots(window_stats(panes))``, fanning out only blocks that can reach the minimum."""
+    return flag_bots(window_stats(panes, rule, rule.min_events), rule)
 
 
 def with_rate(windows: DataFrame) -> DataFrame:

@@ -121,8 +121,8 @@ def top_active_overall(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 
 def near_miss_ips(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) -> DataFrame:
-    panes = st.candidate_panes(topic_panes(spark, folder, rule), rule)
-    return st.near_misses(st.window_stats(panes, rule), rule)
+    windows = st.window_stats(topic_panes(spark, folder, rule), rule, rule.min_events)
+    return st.near_misses(windows, rule)
 
 
 # --- record audits --------------------------------------------------------

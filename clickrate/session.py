@@ -26,16 +26,19 @@ DEFAULT_CONF = {
 }
 
 
-def _workers_can_import() -> None:
+def _workers_can_import(spark: SparkSession) -> None:
     """Let local Python workers import this package from where the driver did.
 
-    Workers of a ``local`` session inherit the driver's environment; on a
-    cluster the package is shipped with the job (``--py-files`` or a wheel).
+    Python workers receive the context's environment; in a ``local`` session
+    they run on this machine, so the package folder is added to their path.
+    On a cluster the package is shipped with the job (``--py-files`` or a
+    wheel).
     """
     here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if here not in paths:
-        os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
+        env["PYTHONPATH"] = os.pathsep.join([here, *paths])
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -46,7 +49,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     if (spark.sparkContext.master or "").startswith("local"):
-        _workers_can_import()
+        _workers_can_import(spark)
     return spark
 
 

@@ -1,0 +1,139 @@
+"""Streaming jobs against their table-mode counterparts on built input."""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from clickrate.functions.wire import tick_of
+from clickrate.operators import detect, events, stats
+from clickrate.rule import PRODUCTION
+from clickrate.sources.tables import TOPIC_RECORDS_SCHEMA
+from clickrate.streaming import detector, sources, windows
+from clickrate.streaming.pipeline import clocked, decoded_stream
+from conftest import as_rows
+
+DAY = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
+BASE = int(DAY.timestamp())
+
+
+def _line(ip, t, kind="click", url="www.example.test"):
+    return '{"type":"%s","ip":"%s","unix_time":"%d","url":"%s"}' % (kind, ip, t, url)
+
+
+def _records():
+    """Made-up topic records: two fast senders, background traffic, copies and bad lines."""
+    rows, offset = [], 0
+
+    def add(value, arrival, key=None, partition=0):
+        nonlocal offset
+        rows.append((offset, "clicks", partition, key, value, DAY + dt.timedelta(seconds=arrival)))
+        offset += 1
+
+    for s in range(0, 1300):  # 20 per second for 1300 s: flagged twice
+        for _ in range(20):
+            add(_line("198.51.100.7", BASE + s), s + 0.5, partition=1)
+    for _ in range(1000):  # a burst late in the day, listed by a seeded registry row
+        add(_line("203.0.113.9", BASE + 5000), 5003.0, partition=2)
+    for s in range(0, 4000, 7):  # background
+        add(_line("10.0.0.%d" % (s % 50), BASE + s, "impression"), s + 1.25)
+    add('{"type":"click","ip":7,"unix_time":"5","url":"x"}', 10.0)  # made-up malformed line
+    add('{"type":"click","ip":"1.1.1.1","unix_time":"5","url":"x"} trailing', 11.0)
+    copies = [r for r in rows[:300]]  # export retries repeat records exactly
+    return rows + copies
+
+
+@pytest.fixture(scope="module")
+def topic(spark):
+    return spark.createDataFrame(_records(), TOPIC_RECORDS_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def seeds(spark):
+    start = DAY + dt.timedelta(seconds=4990)
+    return spark.createDataFrame(
+        [("203.0.113.9", start, start + dt.timedelta(seconds=600))], "ip string, detected_at timestamp, expires_at timestamp"
+    )
+
+
+def _table_panes(topic):
+    decoded = events.valid_events(events.decode_records(topic))
+    rows = decoded.select("kafka_partition", "kafka_offset", "ip", "event_time", tick_of(F.col("broker_time"), 10).alias("tick"))
+    return stats.pane_stats(rows, events.RECORD_ID)
+
+
+def _land(topic, folder, where=None):
+    part = topic if where is None else topic.where(where)
+    part.write.mode("overwrite").parquet(folder)
+
+
+def _run_detector(spark, root, seeds, on_batch=None):
+    records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
+    updates = detector.detector_updates(records, PRODUCTION, seeds, sources.read_heartbeats(spark, os.path.join(root, "beats")))
+    return detector.start_detector(spark, updates, os.path.join(root, "registry"), os.path.join(root, "ckpt"), on_batch=on_batch)
+
+
+def _finish(spark, root, seeds):
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
+    for _ in range(2):
+        _run_detector(spark, root, seeds).awaitTermination()
+    return spark.read.parquet(os.path.join(root, "registry")).select("ip", "detected_at", "last_seen", "expires_at")
+
+
+def test_table_detector_episodes(topic, seeds):
+    got = detect.detect_bots(_table_panes(topic), PRODUCTION, seeds).select("ip", F.unix_seconds("detected_at").alias("d")).collect()
+    assert sorted((r.ip, r.d - BASE) for r in got) == [("198.51.100.7", 50), ("198.51.100.7", 690)]
+
+
+def test_stream_detector_matches_table(spark, topic, seeds, tmp_path):
+    root = str(tmp_path)
+    _land(topic, os.path.join(root, "land", "part-0"))
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
+    _run_detector(spark, root, seeds).awaitTermination()
+    streamed = _finish(spark, root, seeds)
+    table = detect.detect_bots(_table_panes(topic), PRODUCTION, seeds)
+    assert as_rows(streamed.collect()) == as_rows(table.select("ip", "detected_at", "last_seen", "expires_at").collect())
+    assert streamed.count() == 2
+
+
+def test_stream_detector_restart_is_idempotent(spark, topic, seeds, tmp_path):
+    root = str(tmp_path)
+    cut = F.col("broker_time") < F.lit(DAY + dt.timedelta(seconds=700))
+    _land(topic, os.path.join(root, "land", "part-0"), cut)
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
+
+    def crash(batch_id):
+        raise RuntimeError("stopped after the registry write")
+
+    query = _run_detector(spark, root, seeds, on_batch=crash)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    _land(topic, os.path.join(root, "land", "part-1"), ~cut)
+    _run_detector(spark, root, seeds).awaitTermination()
+    restarted = _finish(spark, root, seeds)
+    table = detect.detect_bots(_table_panes(topic), PRODUCTION, seeds)
+    assert as_rows(restarted.collect()) == as_rows(table.select("ip", "detected_at", "last_seen", "expires_at").collect())
+
+
+def test_window_stream_matches_table(spark, topic, tmp_path):
+    root = str(tmp_path)
+    _land(topic, os.path.join(root, "land", "part-0"))
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
+
+    def start():
+        records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
+        ev = clocked(decoded_stream(records), sources.read_heartbeats(spark, os.path.join(root, "beats")), record_id=events.RECORD_ID)
+        out = windows.flag_bots_stream(ev, PRODUCTION)
+        return out.writeStream.format("parquet").option("path", os.path.join(root, "out")).option(
+            "checkpointLocation", os.path.join(root, "ckpt")
+        ).trigger(availableNow=True).start()
+
+    start().awaitTermination()
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
+    for _ in range(2):
+        start().awaitTermination()
+    streamed = spark.read.parquet(os.path.join(root, "out"))
+    table = stats.flagged_windows(_table_panes(topic), PRODUCTION)
+    assert streamed.count() > 0
+    assert as_rows(streamed.collect()) == as_rows(table.select(*stats.STATS_COLUMNS).collect())
