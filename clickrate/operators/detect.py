@@ -191,3 +191,52 @@ def counted_window_stats(panes: DataFrame, rule: Rule, seeds: DataFrame | None =
     )
     untouched = window_stats(panes.join(feedback_ips(panes, rule, seeds), "ip", "left_anti"), rule)
     return evaluated.unionByName(untouched.withColumn("flagged", F.lit(False)))
+
+
+def monitor_report(panes: DataFrame, rule: Rule, seeds: DataFrame | None = None, k: int = 5) -> DataFrame:
+    """Per tick: the ``k`` most active unlisted IPs, and every listed IP.
+
+    Rows ``tick, kind, rank, ip, event_count``; ``kind`` is ``top`` (rank 1 to
+    ``k`` by merged count, ties by IP) or ``listed`` (rank and count null).
+    Ticks run from the first pane tick to the last plus the window.  An IP is
+    listed at ``t`` when an entry, written or pre-existing, has ``detected_at
+    <= t < expires_at``; an IP written at ``t`` is listed at ``t`` and absent
+    from that tick's top.  The listing spreads each entry over its own ticks
+    (bounded by its length), never pairing entries with all ticks.
+    """
+    from clickrate.operators.stats import top_by_count
+
+    timelines = run_timelines(panes, rule, seeds, want_windows=True)
+    counted = timelines.where(F.col("kind") == "window").select(
+        "ip", F.timestamp_micros("tick_us").alias("tick"), "event_count", "flagged"
+    )
+    untouched = window_stats(panes.join(feedback_ips(panes, rule, seeds), "ip", "left_anti"), rule)
+    unlisted = counted.where(~F.col("flagged")).select("ip", "tick", "event_count").unionByName(
+        untouched.select("ip", "tick", "event_count")
+    )
+    top = top_by_count(unlisted, "tick", k).select(
+        "tick", F.lit("top").alias("kind"), F.col("rank").cast("int").alias("rank"), "ip", "event_count"
+    )
+    entries = entries_of(timelines).select("ip", "detected_at", "expires_at")
+    if seeds is not None:
+        entries = entries.unionByName(seeds.select("ip", "detected_at", "expires_at"))
+    lo = panes.select(F.min("tick")).scalar()
+    hi = panes.select(F.max("tick")).scalar() + F.make_dt_interval(secs=F.lit(rule.window_s))
+    slide = F.lit(rule.slide_s)
+    slide_us = F.lit(rule.slide_s * 1_000_000)
+    first_tick = F.timestamp_seconds(F.ceil(F.unix_micros("detected_at") / slide_us).cast("bigint") * slide)
+    last_tick = F.timestamp_seconds(F.floor((F.unix_micros("expires_at") - 1) / slide_us).cast("bigint") * slide)
+    bounded = entries.select("ip", F.greatest(first_tick, lo).alias("a"), F.least(last_tick, hi).alias("b"))
+    listed = (
+        bounded.where(F.col("a") <= F.col("b"))
+        .select("ip", F.explode(F.sequence("a", "b", F.make_dt_interval(secs=slide))).alias("tick"))
+        .distinct()
+        .select(
+            "tick",
+            F.lit("listed").alias("kind"),
+            F.lit(None).cast("int").alias("rank"),
+            "ip",
+            F.lit(None).cast("bigint").alias("event_count"),
+        )
+    )
+    return top.unionByName(listed)

@@ -120,12 +120,10 @@ def advance(state: IpState, rule: Rule, until: int, want_windows: bool = False,
 
     kept = deque(i for i, k in enumerate(state.kept) if k)
     discarded = set()
-    previous = None
     while heap:
         t = heapq.heappop(heap)
-        if t == previous:
-            continue
-        previous = t
+        while heap and heap[0] == t:
+            heapq.heappop(heap)
         suppressed = (state.last_det is not None and state.last_det < t < state.last_exp) or any(
             det <= t < exp for det, exp in seeds
         )
