@@ -20,6 +20,12 @@ REQUIRED_CONF = {
 }
 
 DEFAULT_CONF = {
+    # Streaming state (per-IP panes, de-duplication) off the JVM heap, with
+    # incremental checkpoints: the state grows with the number of live IPs.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -78,7 +78,7 @@ def _finish(spark, root, seeds):
     sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
     for _ in range(2):
         _run_detector(spark, root, seeds).awaitTermination()
-    return spark.read.parquet(os.path.join(root, "registry")).select("ip", "detected_at", "last_seen", "expires_at")
+    return detector.read_registry(spark, os.path.join(root, "registry")).select("ip", "detected_at", "last_seen", "expires_at")
 
 
 def test_table_detector_episodes(topic, seeds):
