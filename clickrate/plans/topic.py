@@ -282,3 +282,18 @@ SELECT r.kafka_partition, r.hour AT TIME ZONE 'UTC' AS hour, count(*)::BIGINT AS
        coalesce(any_value(t.top_n), 0)::BIGINT AS top_key_records
 FROM r LEFT JOIN top t USING (kafka_partition, hour) GROUP BY r.kafka_partition, r.hour
 """
+
+
+def rate_leaders_per_tick(spark: SparkSession, folder: str, rule: Rule = PRODUCTION, k: int = 5) -> DataFrame:
+    """Per tick, the ``k`` windows with the highest rate among those reaching ``min_events``.
+
+    The report ranks by count; this ranks by events per second of span
+    (infinite when all events share one second), ties by IP, without registry.
+    """
+    windows = st.window_stats(topic_panes(spark, folder, rule), rule, rule.min_events)
+    span = F.unix_seconds("last_seen") - F.unix_seconds("first_seen")
+    rated = windows.where(F.col("event_count") >= rule.min_events).withColumn(
+        "rate", F.when(span == 0, F.lit(float("inf"))).otherwise(F.col("event_count") / span)
+    )
+    top = st.top_by_count(rated, "tick", k, count="rate")
+    return top.select("tick", F.col("rank").cast("int"), "ip", "event_count", "rate")

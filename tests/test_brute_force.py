@@ -1,6 +1,5 @@
 """Queries over decoded events against plain-Python versions over the raw rows."""
 
-import datetime as dt
 import math
 import os
 import re
@@ -247,3 +246,22 @@ def test_archive_url_variants(spark, folder, hosts):
             want[(normal, u)] = n
     got = {(r.host, r.url): r.events for r in archive.url_spelling_variants(spark, folder).collect()}
     assert got == want
+
+
+def test_rate_leaders_per_tick(spark, folder, decoded):
+    panes = _panes(decoded[1].values())
+    windows = defaultdict(lambda: [0, None, None])
+    for (ip, t), (n, lo, hi) in panes.items():
+        for k in range(60):
+            w = windows[(ip, t + 10 * k)]
+            w[0] += n
+            w[1] = lo if w[1] is None else min(w[1], lo)
+            w[2] = hi if w[2] is None else max(w[2], hi)
+    per_tick = defaultdict(list)
+    for (ip, t), (n, lo, hi) in windows.items():
+        if n >= 1000:
+            rate = math.inf if hi == lo else n / (hi - lo)
+            per_tick[t].append((-rate, ip.encode("utf-8"), ip, n, rate))
+    want = {(t, rank, ip, n, rate) for t, rows in per_tick.items() for rank, (_, _, ip, n, rate) in enumerate(sorted(rows)[:5], start=1)}
+    got = {(r.tick // US, r.rank, r.ip, r.event_count, r.rate) for r in _secs(topic.rate_leaders_per_tick(spark, folder), "tick", "rank", "ip", "event_count", "rate").collect()}
+    assert got == want

@@ -133,3 +133,20 @@ def test_monitor_report_matches_model(spark):
         F.unix_seconds("tick").alias("t"), "kind", "rank", "ip", "event_count"
     )
     assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
+def test_episode_reports_on_built_archive(spark, tmp_path):
+    import datetime as dt
+
+    from clickrate.plans import detector as plans
+
+    # A made-up archive: one address at 20 events per second for 1300 s, listed twice.
+    day = dt.datetime(2026, 12, 1)
+    rows = [("198.51.100.7", "click", day + dt.timedelta(seconds=s), "www.example.test", None) for s in range(1300) for _ in range(20)]
+    archive = spark.createDataFrame(rows, tables.ARCHIVED_EVENTS_SCHEMA)
+    archive.write.parquet(os.path.join(str(tmp_path), "archived_events.parquet"))
+    delays = plans.detection_delay(spark, str(tmp_path)).orderBy("detected_at").collect()
+    base = int(day.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert [(int(r.detected_at.timestamp()) - base, r.event_count, r.delay_s) for r in delays] == [(50, 1000, 50.0), (690, 1000, 50.0)]
+    repeats = plans.repeat_offenders(spark, str(tmp_path)).collect()
+    assert [(r.ip, r.episodes, r.relistings, r.shortest_gap_s) for r in repeats] == [("198.51.100.7", 2, 1, 40)]
