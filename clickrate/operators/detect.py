@@ -16,11 +16,11 @@ expression gives it.  The plan keeps Python to the IPs that need it:
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrate.operators.grouped import key_slices, map_sorted_groups
 from clickrate.operators.stats import flagged_windows, window_stats
 from clickrate.operators.timeline import run_all
 from clickrate.rule import Rule
@@ -40,9 +40,6 @@ def _run_groups(pdf: pd.DataFrame, rule: Rule, want_windows: bool, want_suppress
     ips = pdf["ip"].to_numpy()
     cols = {c: pdf[c].to_numpy() for c in ("tick_us", "event_count", "first_us", "last_us")}
     seeds = pdf["seeds"].to_numpy()
-    cuts = np.flatnonzero(ips[1:] != ips[:-1]) + 1
-    starts = np.concatenate([[0], cuts])
-    ends = np.concatenate([cuts, [len(ips)]])
     out = {c: [] for c in _OUT_COLUMNS}
 
     def emit(kind, ip, tick, n, lo, hi, exp, flag):
@@ -55,7 +52,7 @@ def _run_groups(pdf: pd.DataFrame, rule: Rule, want_windows: bool, want_suppress
         out["expires_us"].append(exp)
         out["flagged"].append(flag)
 
-    for a, b in zip(starts, ends):
+    for a, b in key_slices(ips):
         listed = seeds[a] if seeds[a] is not None else []
         res = run_all(
             cols["tick_us"][a:b],
@@ -82,32 +79,6 @@ def _run_groups(pdf: pd.DataFrame, rule: Rule, want_windows: bool, want_suppress
     return frame
 
 
-def _timeline_batches(rule: Rule, want_windows: bool, want_suppressed: bool):
-    """``mapInPandas`` body over a partition sorted by IP.
-
-    Arrow batches may cut an IP's rows; the last IP of a batch is held back
-    and joined to the next batch, so every IP is run once with all its rows.
-    """
-
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if not len(pdf):
-                continue
-            last = pdf["ip"].iloc[-1]
-            tail = (pdf["ip"] == last).to_numpy()
-            carry = pdf[tail]
-            done = pdf[~tail]
-            if len(done):
-                yield _run_groups(done, rule, want_windows, want_suppressed)
-        if carry is not None and len(carry):
-            yield _run_groups(carry, rule, want_windows, want_suppressed)
-
-    return run
-
-
 def feedback_ips(panes: DataFrame, rule: Rule, seeds: DataFrame | None) -> DataFrame:
     """IPs whose result can depend on feedback: flagged at least once, or seeded."""
     ips = flagged_windows(panes, rule).select("ip")
@@ -147,8 +118,10 @@ def run_timelines(
         rows = rows.join(per_ip, "ip", "left")
     else:
         rows = rows.withColumn("seeds", F.lit(None).cast("array<array<bigint>>"))
-    grouped = rows.select(*_INPUT_COLUMNS).repartition("ip").sortWithinPartitions("ip")
-    return grouped.mapInPandas(_timeline_batches(rule, want_windows, want_suppressed), TIMELINE_SCHEMA)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _run_groups(pdf, rule, want_windows, want_suppressed)
+
+    return map_sorted_groups(rows.select(*_INPUT_COLUMNS), "ip", run, TIMELINE_SCHEMA)
 
 
 def entries_of(timelines: DataFrame) -> DataFrame:

@@ -24,9 +24,18 @@ def topic_only(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic)).select(*RECORD_COLUMNS)
 
 
+def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Remove exact copies of rows identified by ``keys``.
+
+    Hashed once by the identifying keys; ``distinct`` then runs as a hash
+    aggregate on that exchange (no sort, no second shuffle).
+    """
+    return df.repartition(*keys).distinct()
+
+
 def read_click_topic(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
     """Each record of the topic once: export copies share partition and offset."""
-    return topic_only(records, topic).dropDuplicates(RECORD_ID)
+    return drop_copies(topic_only(records, topic), RECORD_ID)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
@@ -87,13 +96,13 @@ def decode_topic_events(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFr
         "url",
         F.col("broker_time").alias("arrival_time"),
     )
-    return events.dropDuplicates(RECORD_ID)
+    return drop_copies(events, RECORD_ID)
 
 
 def malformed_records(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
     """Records that fail strict decoding, unchanged, each record once."""
     rejected = decode_records(records, topic).where(~F.col("is_valid"))
-    return rejected.select(*RECORD_COLUMNS).dropDuplicates(RECORD_ID)
+    return drop_copies(rejected.select(*RECORD_COLUMNS), RECORD_ID)
 
 
 def archive_events(archived: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrate.operators.grouped import key_slices, map_sorted_groups
+
 ENTRY_COLUMNS = ["ip", "last_seen", "detected_at", "expires_at", "batch_id"]
 
 
@@ -77,21 +79,27 @@ INSERT_IF_ABSENT_SCHEMA = (
 
 
 def _accept_writes(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Rows arrive sorted by detected_at and the tie order; a write is refused
-    # while an accepted entry is live at its detected_at, and only the first
-    # write of a detected_at is judged.
+    """Accepted writes of a chunk sorted by IP, then detected_at and the tie order.
+
+    Per IP, a write is refused while an accepted entry is live at its
+    ``detected_at``; only the first write of a ``detected_at`` is judged.
+    """
+    ips = pdf["ip"].to_numpy()
+    dets = pdf["_det"].to_numpy()
+    exps = pdf["_exp"].to_numpy()
     accepted = []
-    live_until = None
-    last_det = None
-    for i, (det, exp) in enumerate(zip(pdf["_det"].to_numpy(), pdf["_exp"].to_numpy())):
-        if det == last_det:
-            continue
-        last_det = det
-        if live_until is not None and det < live_until:
-            continue
-        accepted.append(i)
-        live_until = exp if live_until is None else max(live_until, exp)
-    return pdf.iloc[accepted][["ip", "last_seen", "detected_at", "expires_at", "batch_id"]]
+    for a, b in key_slices(ips):
+        live_until = None
+        last_det = None
+        for i in range(a, b):
+            if dets[i] == last_det:
+                continue
+            last_det = dets[i]
+            if live_until is not None and dets[i] < live_until:
+                continue
+            accepted.append(i)
+            live_until = exps[i] if live_until is None else max(live_until, exps[i])
+    return pdf.iloc[accepted][ENTRY_COLUMNS]
 
 
 def insert_if_absent(writes: DataFrame) -> DataFrame:
@@ -101,22 +109,18 @@ def insert_if_absent(writes: DataFrame) -> DataFrame:
     order; equal ``detected_at`` are tried latest ``expires_at``, then latest
     ``last_seen``, then largest ``batch_id`` first, and the rest refused.  A
     write is accepted unless an accepted entry is live at its ``detected_at``.
-    Acceptance depends on the previous acceptance, so each IP's writes (few:
-    one per episode) are scanned in order in ``applyInPandas``.
+    Acceptance depends on the previous acceptance, so each IP's writes are
+    scanned in order, one Python call per partition.
     """
     rows = writes.select(*ENTRY_COLUMNS).distinct().select(
         "*",
         F.unix_micros("detected_at").alias("_det"),
+        (-F.unix_micros("expires_at")).alias("_nexp"),
         F.unix_micros("expires_at").alias("_exp"),
-        F.coalesce(F.unix_micros("last_seen"), F.lit(-(2**62))).alias("_last"),
-        F.coalesce(F.col("batch_id"), F.lit(-(2**62))).alias("_batch"),
+        (-F.coalesce(F.unix_micros("last_seen"), F.lit(-(2**62)))).alias("_nlast"),
+        (-F.coalesce(F.col("batch_id"), F.lit(-(2**62)))).alias("_nbatch"),
     )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_det", "_exp", "_last", "_batch"], ascending=[True, False, False, False], kind="stable")
-        return _accept_writes(pdf)
-
-    return rows.groupBy("ip").applyInPandas(run, INSERT_IF_ABSENT_SCHEMA)
+    return map_sorted_groups(rows, "ip", _accept_writes, INSERT_IF_ABSENT_SCHEMA, ["_det", "_nexp", "_nlast", "_nbatch"])
 
 
 def overlapping_entries(registry: DataFrame) -> DataFrame:

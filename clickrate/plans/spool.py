@@ -16,7 +16,7 @@ LINE_ID = ["file_name", "line_no"]
 
 
 def spool_lines_once(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spool_lines(spark, folder).dropDuplicates(LINE_ID)
+    return ev.drop_copies(tables.spool_lines(spark, folder), LINE_ID)
 
 
 def decode_spool_lines(lines: DataFrame) -> DataFrame:

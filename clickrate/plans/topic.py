@@ -130,7 +130,7 @@ def near_miss_ips(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) ->
 
 def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     decoded = ev.valid_events(ev.decode_records(_records(spark, folder)))
-    rows = decoded.select("kafka_partition", "kafka_offset", "key", "ip").dropDuplicates(ev.RECORD_ID)
+    rows = ev.drop_copies(decoded.select("kafka_partition", "kafka_offset", "key", "ip"), ev.RECORD_ID)
     return rows.where(F.col("key").isNull() | (F.col("key") != F.col("ip")))
 
 
