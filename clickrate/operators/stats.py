@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrate.functions.rate import is_bot, rate_per_ms, span_seconds
-from clickrate.operators.events import RECORD_ID
 from clickrate.rule import Rule
 
 STATS_COLUMNS = ["ip", "tick", "event_count", "first_seen", "last_seen"]
