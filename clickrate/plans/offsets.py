@@ -61,15 +61,22 @@ def topic_day_hours(spark: SparkSession, folder: str) -> F.Column:
     return F.sequence(day + F.expr("interval 1 hour"), day + F.expr("interval 24 hours"), F.expr("interval 1 hour"))
 
 
-def consumer_lag_hourly(spark: SparkSession, folder: str) -> DataFrame:
+OFFSET_BUCKET = 1 << 16
+
+
+def consumer_lag_hourly(spark: SparkSession, folder: str, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Committed position and lag per group, partition and hour of the topic day.
 
-    The position at hour ``h`` is the latest commit before ``h``.  The lag
-    counts records that arrived before ``h`` at or after that position.
-    Records are bucketed by the first hour that counts them, and each bucket
-    is matched with the positions of the hours at or after it: the fan-out is
-    bounded by the 24 hours of the report, and the position table (groups x
-    partitions x 24 rows) is broadcast.
+    The position at hour ``h`` is the latest commit before ``h`` (ties: the
+    larger offset).  The lag counts distinct records that arrived before
+    ``h`` at or after that position.  Records are counted exactly in two
+    parts, without comparing every record with every position:
+
+    * a histogram of records per partition, first counting hour and offset
+      bucket (``bucket`` offsets wide) answers the buckets wholly above a
+      position;
+    * only the records of the one bucket holding a position are compared
+      with it, through a join on ``(partition, bucket)``.
     """
     commits = _commits(spark, folder)
     pairs = commits.select("group_id", "kafka_partition").distinct()
@@ -82,19 +89,30 @@ def consumer_lag_hourly(spark: SparkSession, folder: str) -> DataFrame:
     positions = before.groupBy("group_id", "kafka_partition", "hour").agg(
         F.max(F.when(F.col("commit_time") < F.col("hour"), F.struct("commit_time", "committed_offset"))).alias("c")
     ).select("group_id", "kafka_partition", "hour", F.col("c.committed_offset").alias("position"))
+    positions = positions.withColumn("pos_bucket", F.floor(F.col("position") / bucket))
 
     records = _offsets(spark, folder).select(
         "kafka_partition",
         "kafka_offset",
         (F.date_trunc("hour", "broker_time") + F.expr("interval 1 hour")).alias("first_hour"),
+        F.floor(F.col("kafka_offset") / bucket).alias("off_bucket"),
     )
-    matched = records.join(F.broadcast(positions), "kafka_partition").where(
+    histogram = records.groupBy("kafka_partition", "first_hour", "off_bucket").agg(F.count(F.lit(1)).alias("n"))
+    # Positions: groups x partitions x 24 rows, bounded by the consumer groups and the topic's partitions.
+    above = histogram.join(F.broadcast(positions), "kafka_partition").where(
         (F.col("first_hour") <= F.col("hour"))
-        & (F.col("position").isNull() | (F.col("kafka_offset") >= F.col("position")))
+        & (F.col("position").isNull() | (F.col("off_bucket") > F.col("pos_bucket")))
+    )
+    bulk = above.groupBy("group_id", "kafka_partition", "hour").agg(F.sum("n").alias("bulk"))
+    edge_positions = positions.where(F.col("position").isNotNull()).withColumnRenamed("pos_bucket", "off_bucket")
+    edge = records.join(F.broadcast(edge_positions), ["kafka_partition", "off_bucket"]).where(
+        (F.col("first_hour") <= F.col("hour")) & (F.col("kafka_offset") >= F.col("position"))
     )
-    lag = matched.groupBy("group_id", "kafka_partition", "hour").agg(F.count(F.lit(1)).alias("lag"))
-    return positions.join(lag, ["group_id", "kafka_partition", "hour"], "left").select(
-        "group_id", "kafka_partition", "hour", "position", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")
+    edges = edge.groupBy("group_id", "kafka_partition", "hour").agg(F.count(F.lit(1)).alias("edge"))
+    keys = ["group_id", "kafka_partition", "hour"]
+    lag = F.coalesce("bulk", F.lit(0)) + F.coalesce("edge", F.lit(0))
+    return positions.join(bulk, keys, "left").join(edges, keys, "left").select(
+        *keys, "position", lag.cast("bigint").alias("lag")
     )
 
 

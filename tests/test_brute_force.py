@@ -200,8 +200,10 @@ def test_consumer_lag(spark, folder, decoded):
             pos = max(before)[1] if before else None
             lag = sum(1 for (pp, o), (_, _, b) in seen.items() if pp == p and b < hour and (pos is None or o >= pos))
             want[(g, p, hour)] = (pos, lag)
-    got = {(r.group_id, r.kafka_partition, r.hour): (r.position, r.lag) for r in _secs(offsets.consumer_lag_hourly(spark, folder), "group_id", "kafka_partition", "hour", "position", "lag").collect()}
-    assert got == want
+    for bucket in (offsets.OFFSET_BUCKET, 7):
+        lag = offsets.consumer_lag_hourly(spark, folder, bucket)
+        got = {(r.group_id, r.kafka_partition, r.hour): (r.position, r.lag) for r in _secs(lag, "group_id", "kafka_partition", "hour", "position", "lag").collect()}
+        assert got == want
 
 
 def test_spool_jobs(spark, folder):

@@ -137,3 +137,29 @@ def test_window_stream_matches_table(spark, topic, tmp_path):
     table = stats.flagged_windows(_table_panes(topic), PRODUCTION)
     assert streamed.count() > 0
     assert as_rows(streamed.collect()) == as_rows(table.select(*stats.STATS_COLUMNS).collect())
+
+
+def test_stream_report_matches_table_report(spark, topic, seeds, tmp_path):
+    root = str(tmp_path)
+    _land(topic, os.path.join(root, "land", "part-0"))
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
+    report_path = os.path.join(root, "report")
+
+    def start():
+        records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
+        updates = detector.detector_updates(
+            records, PRODUCTION, seeds, sources.read_heartbeats(spark, os.path.join(root, "beats")), report=True
+        )
+        return detector.start_detector(spark, updates, os.path.join(root, "registry"), os.path.join(root, "ckpt"), report_path, seeds)
+
+    start().awaitTermination()
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
+    for _ in range(2):
+        start().awaitTermination()
+    streamed = spark.read.parquet(report_path).drop("batch_id")
+    table = detect.monitor_report(_table_panes(topic), PRODUCTION, seeds)
+    tops = F.col("kind") == "top"
+    assert as_rows(streamed.where(tops).collect()) == as_rows(table.where(tops).collect())
+    ticks = streamed.select("tick").distinct()
+    listed = table.where(~tops).join(ticks, "tick", "left_semi")
+    assert as_rows(streamed.where(~tops).collect()) == as_rows(listed.collect())
