@@ -33,9 +33,16 @@ def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(*keys).distinct()
 
 
-def read_click_topic(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
-    """Each record of the topic once: export copies share partition and offset."""
-    return drop_copies(topic_only(records, topic), RECORD_ID)
+def read_click_topic(records: DataFrame, topic: str = CLICKS_TOPIC, columns: list[str] | None = None) -> DataFrame:
+    """Each record of the topic once: export copies share partition and offset.
+
+    ``columns`` (the record id is always kept) are selected before the copy
+    removal, so its shuffle carries only what the caller needs.
+    """
+    rows = topic_only(records, topic)
+    if columns:
+        rows = rows.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
+    return drop_copies(rows, RECORD_ID)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
@@ -81,11 +88,12 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_valid"))
 
 
-def decode_topic_events(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFrame:
+def decode_topic_events(records: DataFrame, topic: str = CLICKS_TOPIC, columns: list[str] | None = None) -> DataFrame:
     """Typed events of the topic, one per valid record.
 
     Decoding runs before the copy removal so the shuffle carries only valid,
-    decoded rows; copies are exact, so the order does not change the result.
+    decoded rows (and only ``columns`` of them when given); copies are exact,
+    so the order does not change the result.
     """
     events = valid_events(decode_records(records, topic)).select(
         "kafka_partition",
@@ -96,6 +104,8 @@ def decode_topic_events(records: DataFrame, topic: str = CLICKS_TOPIC) -> DataFr
         "url",
         F.col("broker_time").alias("arrival_time"),
     )
+    if columns:
+        events = events.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return drop_copies(events, RECORD_ID)
 
 

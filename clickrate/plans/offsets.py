@@ -17,9 +17,7 @@ def _commits(spark: SparkSession, folder: str, topic: str = ev.CLICKS_TOPIC) ->
 
 def _offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ``(kafka_partition, kafka_offset, broker_time)`` of the click topic."""
-    return ev.read_click_topic(tables.topic_records(spark, folder)).select(
-        "kafka_partition", "kafka_offset", "broker_time"
-    )
+    return ev.read_click_topic(tables.topic_records(spark, folder), columns=["broker_time"])
 
 
 def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def listed_ips_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_listed_events(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) -> DataFrame:
-    events = tp.topic_events(spark, folder).select(
+    events = tp.topic_events(spark, folder, ["ip", "arrival_time"]).select(
         "kafka_partition", "kafka_offset", "ip", tp.tick_of(F.col("arrival_time"), rule.slide_s).alias("tick")
     )
     return rg.drop_listed(events, _registry(spark, folder), "tick")
@@ -79,7 +79,7 @@ def drop_listed_stats(spark: SparkSession, folder: str) -> DataFrame:
 def blocked_share_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, the share of valid traffic from IPs listed when it arrived."""
     hosts = tp.site_hosts(spark, folder)
-    events = tp.topic_events(spark, folder).select("ip", "url", "arrival_time")
+    events = tp.topic_events(spark, folder, ["ip", "url", "arrival_time"]).select("ip", "url", "arrival_time")
     on_site = events.join(hosts.select(F.col("host").alias("url"), "site_id"), "url")
     listed = rg.keep_listed(on_site, _registry(spark, folder), "arrival_time", inclusive_start=True)
     totals = on_site.groupBy("site_id").agg(F.count(F.lit(1)).alias("events"))

@@ -23,9 +23,9 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return tables.topic_records(spark, folder)
 
 
-def topic_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events of the click topic, one per record."""
-    return ev.decode_topic_events(_records(spark, folder))
+def topic_events(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid events of the click topic, one per record (only ``columns`` when given)."""
+    return ev.decode_topic_events(_records(spark, folder), columns=columns)
 
 
 def topic_panes(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) -> DataFrame:
@@ -114,7 +114,7 @@ def top_active_per_tick(spark: SparkSession, folder: str, k: int = 5) -> DataFra
 
 def top_active_overall(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Top ``k`` IPs by valid events; the ordered limit is a distributed top-k."""
-    counts = topic_events(spark, folder).groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
+    counts = topic_events(spark, folder, ["ip"]).groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
     top = counts.orderBy(F.col("events").desc(), F.col("ip").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ip", "events")
@@ -135,7 +135,7 @@ def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_lines(spark: SparkSession, folder: str) -> DataFrame:
-    records = ev.read_click_topic(_records(spark, folder)).where(F.col("value").isNotNull())
+    records = ev.read_click_topic(_records(spark, folder), columns=["value", "broker_time"]).where(F.col("value").isNotNull())
     groups = records.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("broker_time").alias("first_broker_time"),
@@ -153,7 +153,7 @@ def export_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_load_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Records, null keys, distinct keys and the heaviest key per partition and hour."""
-    records = ev.read_click_topic(_records(spark, folder)).select(
+    records = ev.read_click_topic(_records(spark, folder), columns=["broker_time", "key"]).select(
         "kafka_partition", F.date_trunc("hour", "broker_time").alias("hour"), "key"
     )
     per_key = records.groupBy("kafka_partition", "hour", "key").agg(F.count(F.lit(1)).alias("n"))
@@ -184,7 +184,7 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 def ip_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses seen under several spellings (outer white space, ASCII case)."""
-    events = topic_events(spark, folder).select("ip")
+    events = topic_events(spark, folder, ["ip"]).select("ip")
     normal = F.translate(F.regexp_replace("ip", r"^\s+|\s+$", ""), ASCII_UPPER, ASCII_LOWER)
     per_spelling = events.groupBy("ip").agg(F.count(F.lit(1)).alias("n")).withColumn("normal", normal)
     grouped = per_spelling.groupBy("normal").agg(
@@ -198,7 +198,8 @@ def ip_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _site_events(spark: SparkSession, folder: str) -> DataFrame:
-    return with_site_host(topic_events(spark, folder), site_hosts(spark, folder))
+    columns = ["event_type", "ip", "event_time", "url", "arrival_time"]
+    return with_site_host(topic_events(spark, folder, columns), site_hosts(spark, folder))
 
 
 def traffic_by_site_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +226,7 @@ def arrival_delay_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clock_outlier_events(spark: SparkSession, folder: str, limit_s: int = 600) -> DataFrame:
-    rows = topic_events(spark, folder).withColumn("delay", _delay_s())
+    rows = topic_events(spark, folder, ["ip", "event_time", "arrival_time"]).withColumn("delay", _delay_s())
     outlier = (F.col("delay") > limit_s) | (F.col("delay") < -limit_s)
     grouped = rows.groupBy("ip").agg(
         F.count(F.when(outlier, 1)).alias("outliers"),
