@@ -1,4 +1,4 @@
-"""Queries against brute-force and DuckDB references over the given tables."""
+"""Queries against brute-force decoding and DuckDB oracle SQL over the given tables."""
 
 import json
 import os
@@ -17,7 +17,7 @@ DIGITS = re.compile(r"[+-]?[0-9]+")
 
 
 def strict_decode(value):
-    """Reference decoder on the standard library: strict JSON, last repeated member wins."""
+    """Strict decoder on the standard library: strict JSON, last repeated member wins."""
     if value is None:
         return None
 
