@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from functools import cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
-        by_end: dict[bytes, set[int]] = {}
-        for token in ranks:
-            by_end.setdefault(token[-3:], set()).add(len(token))
-        #: By the last three bytes of a prefix (or all of a shorter one): lengths of the tokens it may end in.
-        self.lengths = Memo(lambda end: sorted(set().union(*(by_end.get(end[i:], ()) for i in range(len(end)))), reverse=True))
+        #: Finds all tokens that end at each byte; its keys hold one character for each byte.
+        self.endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self.pairs = Memo(self._compatible, limit=2_000_000)
         self.halves: dict[int, tuple[int, int] | None] = {}
 
@@ -78,14 +79,12 @@ class PrefixEncoder:
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``data``; ``known`` holds the first ones, which are kept."""
-        last, ranks, pairs = list(known or ()), self.ranks.get, self.pairs
-        for end in range(len(last) + 1, len(data) + 1):
-            for length in self.lengths[data[max(0, end - 3) : end]]:
-                start = end - length
-                if start >= 0 and (token := ranks(data[start:end])) is not None:
-                    if not start or pairs[last[start - 1], token]:
-                        last.append(token)
-                        break
+        last, pairs = list(known or ()), self.pairs
+        solved = len(last)
+        for end, (token, length) in self.endings.iter(data.decode("latin-1"), max(0, solved + 1 - self.longest)):
+            if end == solved and (end < length or pairs[last[end - length], token]):
+                last.append(token)
+                solved += 1
         return last
 
     def edited(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -112,25 +111,40 @@ class PrefixEncoder:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text, each of its pre-tokens encoded by itself."""
+    def encode(self, pieces: list[str]) -> bytes:
+        """The packed ids of pre-tokens, each encoded by itself."""
         ids: list[int] = []
-        for piece in pre_tokens(text):
+        for piece in pieces:
             data = piece.encode("utf-8", "surrogatepass")
             whole = self.ranks.get(data)
             ids += [whole] if whole is not None else self.token_ids(self.last_tokens(data))
         return np.array(ids, ID_TYPE).tobytes()
 
 
+class TextEncoder:
+    """Encodes whole texts, each distinct word once while its table has room."""
+
+    def __init__(self, encoder: PrefixEncoder):
+        self.encoder = encoder
+        self.words = Memo(self._word)
+
+    def _word(self, word: str) -> bytes:
+        first, *rest = pre_tokens(" " + word)
+        return self.words[first[1:]] + self.encoder.encode(rest) if rest else self.encoder.encode([first])
+
+    def encode(self, text: str) -> bytes:
+        first, *rest = words(text)
+        return self.encoder.encode(pre_tokens(first)) + b"".join(map(self.words.__getitem__, rest))
+
+
 def parse_ranks(raw: bytes) -> dict[bytes, int]:
     """The lines of a rank file: a token in base 64, a space, its rank."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines())}
 
 
 @cache
-def _encoder(raw: bytes) -> tuple[PrefixEncoder, Memo]:
-    encoder = PrefixEncoder(parse_ranks(raw))
-    return encoder, Memo(lambda word: encoder.encode(" " + word))
+def _encoder(raw: bytes) -> TextEncoder:
+    return TextEncoder(PrefixEncoder(parse_ranks(raw)))
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -145,13 +159,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        encoder, memo = _encoder(ranks.value)
-
-        def ids_of(text: str) -> bytes:
-            first, *rest = words(text)
-            return encoder.encode(first) + b"".join(map(memo.__getitem__, rest))
-
-        return texts.map(ids_of)
+        return texts.map(_encoder(ranks.value).encode)
 
     return docs.withColumn(ids, encoded(F.coalesce(F.col(text), F.lit(""))))
 
@@ -164,7 +172,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str =
 
     @F.pandas_udf("binary")
     def decoded(packed: pd.Series) -> pd.Series:
-        token = _encoder(ranks.value)[0].tokens.__getitem__
+        token = _encoder(ranks.value).encoder.tokens.__getitem__
         return packed.map(lambda p: None if p is None else b"".join(map(token, np.frombuffer(p, ID_TYPE).tolist())))
 
     return docs.withColumn(data, decoded(F.col(ids)))

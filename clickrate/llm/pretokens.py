@@ -37,7 +37,7 @@ class Memo(dict):
     while its memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 500_000, longest: int = 32):
+    def __init__(self, compute: Callable, limit: int = 700_000, longest: int = 32):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
