@@ -30,8 +30,8 @@ THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 BITS = 4
-#: Six standard errors of the signature estimate below the threshold.
-LEAST_ESTIMATE = 0.52
+#: 4.5 standard errors of the signature estimate below the threshold: as rare a miss as in all bands.
+LEAST_ESTIMATE = 0.57
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _U64 = np.uint64
@@ -102,7 +102,9 @@ def _features(texts: pd.Series) -> pd.DataFrame:
             rows.append((set_key(hashes), len(hashes), band_keys(least), bit_planes(least)))
         else:
             rows.append((None, 0, None, None))
-    return pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands", "planes"])
+    found = pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands", "planes"])
+    # A plain column with a missing key would turn all keys into floats and round them.
+    return found.assign(set_key=pd.array([row[0] for row in rows], "Int64"))
 
 
 def _sets(texts: pd.Series) -> pd.DataFrame:
