@@ -31,21 +31,3 @@ def spark(tmp_path_factory):
     prepare(session)
     yield session
     session.stop()
-
-
-def as_rows(df):
-    """Rows as sorted tuples with timestamps as epoch microseconds, for exact comparison."""
-    import datetime as dt
-
-    def norm(v):
-        if isinstance(v, dt.datetime):
-            if v.tzinfo is None:
-                v = v.replace(tzinfo=dt.timezone.utc)
-            return int(v.timestamp() * 1_000_000)
-        if isinstance(v, float):
-            return round(v, 9)
-        if isinstance(v, list):
-            return tuple(v)
-        return v
-
-    return sorted((tuple(norm(v) for v in r) for r in df), key=repr)

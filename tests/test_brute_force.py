@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickrate.plans import archive, offsets, registry, spool, topic
 from clickrate.sources import tables
-from test_sql_oracles import strict_decode
+from click_records import strict_decode
 
 US = 1_000_000
 HOST_SCALES = ["sf0.01", "odd"]

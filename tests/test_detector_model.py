@@ -11,7 +11,7 @@ from clickrate.operators import detect, events, stats
 from clickrate.rule import LOCAL, PRODUCTION
 from clickrate.sources import tables
 from clickrate.sources.tables import TOPIC_RECORDS_SCHEMA
-from test_streaming import _records
+from click_records import topic_rows
 
 US = 1_000_000
 
@@ -90,7 +90,7 @@ def _compare(spark, records, registry, rule):
 
 @pytest.mark.parametrize("rule", [PRODUCTION, LOCAL], ids=["production", "local"])
 def test_built_scenario(spark, rule):
-    records = spark.createDataFrame(_records(), TOPIC_RECORDS_SCHEMA)
+    records = spark.createDataFrame(topic_rows(), TOPIC_RECORDS_SCHEMA)
     registry = spark.createDataFrame(
         [("203.0.113.9", 1796601600 * US + 4990 * US, 1796601600 * US + 5590 * US)], "ip string, d bigint, x bigint"
     ).select("ip", F.timestamp_micros("d").alias("detected_at"), F.timestamp_micros("x").alias("expires_at"))
@@ -121,7 +121,7 @@ def report_model(counted, entries, seed_rows, first_tick, last_tick, rule, k=5):
 
 
 def test_monitor_report_matches_model(spark):
-    records = spark.createDataFrame(_records(), TOPIC_RECORDS_SCHEMA)
+    records = spark.createDataFrame(topic_rows(), TOPIC_RECORDS_SCHEMA)
     registry = spark.createDataFrame(
         [("203.0.113.9", 1796601600 * US + 4990 * US, 1796601600 * US + 5590 * US)], "ip string, d bigint, x bigint"
     ).select("ip", F.timestamp_micros("d").alias("detected_at"), F.timestamp_micros("x").alias("expires_at"))

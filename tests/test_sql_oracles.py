@@ -1,8 +1,6 @@
 """Queries against brute-force decoding and DuckDB oracle SQL over the given tables."""
 
-import json
 import os
-import re
 
 import duckdb
 import pytest
@@ -11,31 +9,7 @@ from pyspark.sql import functions as F
 from clickrate.operators import events as ev
 from clickrate.plans import archive, offsets, registry, shared_events, topic
 from clickrate.sources import tables
-from conftest import as_rows
-
-DIGITS = re.compile(r"[+-]?[0-9]+")
-
-
-def strict_decode(value):
-    """Strict decoder on the standard library: strict JSON, last repeated member wins."""
-    if value is None:
-        return None
-
-    def reject(constant):
-        raise ValueError(constant)
-
-    try:
-        obj = json.loads(value, parse_constant=reject)
-    except ValueError:
-        return None
-    if not isinstance(obj, dict):
-        return None
-    fields = [obj.get(k) for k in ("type", "ip", "unix_time", "url")]
-    if not all(isinstance(f, str) for f in fields) or fields[0] not in ("click", "impression"):
-        return None
-    if not DIGITS.fullmatch(fields[2]) or not (-62135596800 <= int(fields[2]) <= 253402300799):
-        return None
-    return fields[0], fields[1], int(fields[2]), fields[3]
+from click_records import as_rows, strict_decode
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

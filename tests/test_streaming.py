@@ -12,41 +12,12 @@ from clickrate.rule import PRODUCTION
 from clickrate.sources.tables import TOPIC_RECORDS_SCHEMA
 from clickrate.streaming import detector, sources, windows
 from clickrate.streaming.pipeline import clocked, decoded_stream
-from conftest import as_rows
-
-DAY = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
-BASE = int(DAY.timestamp())
-
-
-def _line(ip, t, kind="click", url="www.example.test"):
-    return '{"type":"%s","ip":"%s","unix_time":"%d","url":"%s"}' % (kind, ip, t, url)
-
-
-def _records():
-    """Made-up topic records: two fast senders, background traffic, copies and bad lines."""
-    rows, offset = [], 0
-
-    def add(value, arrival, key=None, partition=0):
-        nonlocal offset
-        rows.append((offset, "clicks", partition, key, value, DAY + dt.timedelta(seconds=arrival)))
-        offset += 1
-
-    for s in range(0, 1300):  # 20 per second for 1300 s: flagged twice
-        for _ in range(20):
-            add(_line("198.51.100.7", BASE + s), s + 0.5, partition=1)
-    for _ in range(1000):  # a burst late in the day, listed by a seeded registry row
-        add(_line("203.0.113.9", BASE + 5000), 5003.0, partition=2)
-    for s in range(0, 4000, 7):  # background
-        add(_line("10.0.0.%d" % (s % 50), BASE + s, "impression"), s + 1.25)
-    add('{"type":"click","ip":7,"unix_time":"5","url":"x"}', 10.0)  # made-up malformed line
-    add('{"type":"click","ip":"1.1.1.1","unix_time":"5","url":"x"} trailing', 11.0)
-    copies = [r for r in rows[:300]]  # export retries repeat records exactly
-    return rows + copies
+from click_records import as_rows, BASE, DAY, topic_rows
 
 
 @pytest.fixture(scope="module")
 def topic(spark):
-    return spark.createDataFrame(_records(), TOPIC_RECORDS_SCHEMA)
+    return spark.createDataFrame(topic_rows(), TOPIC_RECORDS_SCHEMA)
 
 
 @pytest.fixture(scope="module")
