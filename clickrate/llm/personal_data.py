@@ -37,7 +37,7 @@ GENERATORS = {
 }
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|visa|pay|address|host|server|ip)[^\p{L}]*$"
 CONTEXT = 16
-FEATURES = ("kind", "digits", "luhn", "plus", "marks", "before", "after", "cue")
+FEATURES = ("kind", "digits", "check", "plus", "marks", "before", "after", "cue")
 PRECISION = 0.9
 
 NO_SPANS = "array<struct<start:int,end:int,kind:int,value:string,rank:double>>"
@@ -106,12 +106,13 @@ def _character(text: Column) -> Column:
 def described(text: Column, span: Column) -> Column:
     """The format and context features of a candidate, each a small whole number."""
     value = span["value"]
+    check = F.coalesce(*(F.when(span["kind"] == i, valid(span, kind)) for i, kind in enumerate(KINDS)))
     earlier = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
     later = F.substring(text, span["end"] + 1, F.lit(2))
     return F.struct(
         span["kind"].alias("kind"),
         F.length(digits(value)).alias("digits"),
-        luhn(value).cast("int").alias("luhn"),
+        check.cast("int").alias("check"),
         value.startswith("+").cast("int").alias("plus"),
         value.rlike(r"[(@\[]").cast("int").alias("marks"),
         _character(F.right(earlier, F.lit(1))).alias("before"),
