@@ -73,9 +73,8 @@ def to_entries(flagged: DataFrame, ttl_s: int) -> DataFrame:
     )
 
 
-INSERT_IF_ABSENT_SCHEMA = (
-    "ip string, last_seen timestamp, detected_at timestamp, expires_at timestamp, batch_id bigint"
-)
+#: Times go to Python as microseconds: pandas timestamps end in 2262, those on the wire in 9999.
+ACCEPTED_SCHEMA = "ip string, _det bigint, _seen bigint, _exp bigint, batch_id bigint"
 
 
 def _accept_writes(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -99,7 +98,13 @@ def _accept_writes(pdf: pd.DataFrame) -> pd.DataFrame:
                 continue
             accepted.append(i)
             live_until = exps[i] if live_until is None else max(live_until, exps[i])
-    return pdf.iloc[accepted][ENTRY_COLUMNS]
+    kept = pdf.iloc[accepted]
+    # Whole-number types with missing values; plain columns would turn into floats and round.
+    seen = kept["_seen"].astype("Int64").where(kept["_has_seen"])
+    batch = kept["batch_id"].astype("Int64").where(kept["_has_batch"])
+    return kept.assign(_seen=seen, batch_id=batch)[
+        ["ip", "_det", "_seen", "_exp", "batch_id"]
+    ]
 
 
 def insert_if_absent(writes: DataFrame) -> DataFrame:
@@ -113,14 +118,25 @@ def insert_if_absent(writes: DataFrame) -> DataFrame:
     scanned in order, one Python call per partition.
     """
     rows = writes.select(*ENTRY_COLUMNS).distinct().select(
-        "*",
+        "ip",
+        F.coalesce("batch_id", F.lit(0)).alias("batch_id"),
+        F.col("batch_id").isNotNull().alias("_has_batch"),
+        F.coalesce(F.unix_micros("last_seen"), F.lit(0)).alias("_seen"),
+        F.col("last_seen").isNotNull().alias("_has_seen"),
         F.unix_micros("detected_at").alias("_det"),
         (-F.unix_micros("expires_at")).alias("_nexp"),
         F.unix_micros("expires_at").alias("_exp"),
         (-F.coalesce(F.unix_micros("last_seen"), F.lit(-(2**62)))).alias("_nlast"),
         (-F.coalesce(F.col("batch_id"), F.lit(-(2**62)))).alias("_nbatch"),
     )
-    return map_sorted_groups(rows, "ip", _accept_writes, INSERT_IF_ABSENT_SCHEMA, ["_det", "_nexp", "_nlast", "_nbatch"])
+    accepted = map_sorted_groups(rows, "ip", _accept_writes, ACCEPTED_SCHEMA, ["_det", "_nexp", "_nlast", "_nbatch"])
+    return accepted.select(
+        "ip",
+        F.timestamp_micros("_det").alias("detected_at"),
+        F.timestamp_micros("_seen").alias("last_seen"),
+        F.timestamp_micros("_exp").alias("expires_at"),
+        "batch_id",
+    )
 
 
 def overlapping_entries(registry: DataFrame) -> DataFrame:

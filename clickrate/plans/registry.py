@@ -14,6 +14,9 @@ from clickrate.sources.store import write_table
 # Instants the registry reports are taken at unless the caller names one:
 # the start of the detector's topic day and its midday.
 DAY_START = "2026-12-07 00:00:00"
+#: The span that the registry covers.
+FIRST_HOUR = "2026-11-30 00:00:00"
+LAST_HOUR = "2026-12-07 23:00:00"
 MIDDAY = "2026-12-07 12:00:00"
 
 
@@ -49,19 +52,12 @@ def registry_listing_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return rg.listing_intervals(_registry(spark, folder))
 
 
-def registry_hours(registry: DataFrame) -> DataFrame:
-    """Hour starts of every day the registry has writes on, derived on the executors."""
-    bounds = registry.agg(
-        F.date_trunc("day", F.min("detected_at")).alias("a"),
-        F.date_trunc("day", F.max("detected_at")).alias("b"),
-    )
-    last = F.col("b") + F.expr("interval 23 hours")
-    return bounds.select(F.explode(F.sequence("a", last, F.expr("interval 1 hour"))).alias("hour"))
-
-
-def listed_ips_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def listed_ips_per_hour(spark: SparkSession, folder: str, first: str = FIRST_HOUR, last: str = LAST_HOUR) -> DataFrame:
+    """Number of listed IPs at each hour start from ``first`` to ``last``, hours without any included."""
     registry = _registry(spark, folder)
-    return rg.listed_per_hour(registry, registry_hours(registry))
+    start, stop = (F.lit(hour).cast("timestamp") for hour in (first, last))
+    hours = spark.range(1).select(F.explode(F.sequence(start, stop, F.expr("interval 1 hour"))).alias("hour"))
+    return rg.listed_per_hour(registry, hours)
 
 
 def drop_listed_events(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) -> DataFrame:
@@ -140,9 +136,7 @@ FROM g GROUP BY ip, island
 """
 
 LISTED_IPS_PER_HOUR_SQL = """
-WITH b AS (SELECT date_trunc('day', min(detected_at) AT TIME ZONE 'UTC') AS a,
-                  date_trunc('day', max(detected_at) AT TIME ZONE 'UTC') + INTERVAL 23 HOUR AS z FROM bot_registry),
-h AS (SELECT unnest(generate_series(a, z, INTERVAL 1 HOUR)) AS hour FROM b)
+WITH h AS (SELECT unnest(generate_series(TIMESTAMP '2026-11-30 00:00:00', TIMESTAMP '2026-12-07 23:00:00', INTERVAL 1 HOUR)) AS hour)
 SELECT h.hour AT TIME ZONE 'UTC' AS hour, count(DISTINCT r.ip)::BIGINT AS listed_ips
 FROM h LEFT JOIN bot_registry r
   ON r.detected_at <= h.hour AT TIME ZONE 'UTC' AND h.hour AT TIME ZONE 'UTC' < r.expires_at
