@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrate.operators.events import key_by_ip
 from clickrate.sources.topic_sink import publish_stream, write_topic_files_stream
-from clickrate.streaming.sources import read_spool
+from clickrate.stream.sources import read_spool
 
 
 def keyed_spool_lines(spark: SparkSession, spool_path: str, max_files: int | None = None) -> DataFrame:

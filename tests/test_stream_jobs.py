@@ -10,8 +10,8 @@ from clickrate.functions.wire import tick_of
 from clickrate.operators import detect, events, stats
 from clickrate.rule import PRODUCTION
 from clickrate.sources.tables import TOPIC_RECORDS_SCHEMA
-from clickrate.streaming import detector, sources, windows
-from clickrate.streaming.pipeline import clocked, decoded_stream
+from clickrate.stream import detector, sources, windows
+from clickrate.stream.pipeline import clocked, decoded_stream
 from click_records import as_rows, BASE, DAY, topic_rows
 
 
