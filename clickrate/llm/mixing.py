@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -24,7 +25,8 @@ from clickrate.sources.store import write_table
 SAMPLE_ROWS = 6_000
 WORD_BUCKETS = 4096
 ROUNDS = 60
-TOLERANCE = 1e-3
+#: Largest difference from a target, and least change in a step, as shares of all wanted tokens.
+TOLERANCE = 1e-4
 
 
 def labelled_sample(docs: DataFrame, domain: str, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -70,28 +72,35 @@ def _rate(posterior: Column, steps: list[list[float]], least: float) -> Column:
 def fit_rates(weighted: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> Column:
     """The rate of each row of ``weighted`` (``tokens, posterior``) as a column expression.
 
-    ``total`` is the number of tokens wanted.  By default it is the smallest at which no domain has to
+    ``total`` is the number of tokens wanted.  By default it is the smallest at which no document has to
     shrink, so that with ``least=1`` nothing is left out.  Domains without any token are ignored.
     """
-    goal = [share / sum(targets.values()) for share in targets.values()]
+    domains = range(len(targets))
+    goal = np.array(list(targets.values()), float) / sum(targets.values())
 
-    def totals(rate: Column) -> list[float]:
-        parts = [F.coalesce(F.sum(F.col("tokens") * rate * F.get("posterior", i)), F.lit(0.0)) for i in range(len(goal))]
-        return [float(x) for x in weighted.agg(*parts).first()]
+    def sums(values: list[Column]) -> np.ndarray:
+        return np.array(weighted.agg(*(F.coalesce(F.sum(F.col("tokens") * v), F.lit(0.0)) for v in values)).first(), float)
+
+    def totals(rate: Column) -> np.ndarray:
+        return sums([rate * F.get("posterior", i) for i in domains])
 
     natural = totals(F.lit(1.0))
-    if not sum(natural):
+    if not natural.sum():
         return F.lit(max(1.0, least))
-    wanted = total or max(have / share for have, share in zip(natural, goal) if share)
+    overlap = sums([F.get("posterior", i) * F.get("posterior", j) for i in domains for j in domains])
+    # Differences are weighted by the inverse of the domains' overlap.  The longest safe step is then 1, and
+    # the first one meets the targets unless it takes a rate below ``least``.
+    weights = np.linalg.pinv(overlap.reshape(len(goal), len(goal)), hermitian=True)
+    if total is None:
+        wanted, present = weights @ goal, weights @ natural
+        total = max([h / g for h, g in zip(natural, goal) if g] + [p / w for p, w in zip(present, wanted) if w > 0])
     steps: list[list[float]] = []
     have = totals(_rate(F.col("posterior"), steps, least)) if least > 1 else natural
-    while len(steps) < ROUNDS:
-        # Differences count in proportion to the domain's size, which makes one step length fit all.
-        off = [(h - wanted * share) / n if n else 0.0 for h, share, n in zip(have, goal, natural)]
-        if max(map(abs, off)) < TOLERANCE:
-            break
-        steps.append(off)
-        have = totals(_rate(F.col("posterior"), steps, least))
+    moved = total
+    while len(steps) < ROUNDS and moved > TOLERANCE * total and np.abs(have - total * goal).max() > TOLERANCE * total:
+        steps.append((weights @ (have - total * goal)).tolist())
+        before, have = have, totals(_rate(F.col("posterior"), steps, least))
+        moved = np.abs(have - before).max()
     return _rate(F.col("posterior"), steps, least)
 
 

@@ -124,3 +124,12 @@ def test_mix_meets_targets_and_drops_nothing(spark):
     assert sum(r.tokens * r.rate * r.posterior[0] for r in mix) / total == pytest.approx(0.5, abs=0.01)
     assert len(mix) == len(rows) + 2 and min(r.copies for r in mix) >= 1
     assert mixing.mixed(docs.limit(0), docs.limit(0).select("text", F.col("lang").alias("domain")), {"en": 1.0}).count() == 0
+
+
+def test_rates_meet_targets_that_take_a_document_out(spark):
+    rows = [(10.0, [1.0, 0.0]), (10.0, [0.5, 0.5]), (10.0, [0.0, 1.0])]
+    weighted = spark.createDataFrame(rows, "tokens double, posterior array<double>")
+    rates = [r.rate for r in weighted.select("*", mixing.fit_rates(weighted, {"a": 0.1, "b": 0.9}, total=30.0).alias("rate")).collect()]
+    assert min(rates) == 0
+    assert 10 * rates[0] + 5 * rates[1] == pytest.approx(3, abs=0.1)
+    assert 10 * rates[2] + 5 * rates[1] == pytest.approx(27, abs=0.1)
