@@ -3,7 +3,9 @@
 1. Each text becomes a set of hashed five-word shingles and 128 minima.  Bands of four minima give
    candidate buckets; the signature keeps only the low four bits of each minimum, packed in bit planes.
 2. Documents with equal sets are one node.  In each bucket every node is compared with one hub, not with
-   all others: first by the signatures, corrected for chance agreement, then exactly.
+   all others: first by the signatures, corrected for chance agreement, then by parities, then exactly.
+   Parities count a set's shingles per cell, modulo two.  Every cell that differs is a difference of the
+   sets, so they rule out most pairs just under the threshold and never a link.
 3. Only buckets that still hold several components are looked at again.  There, nodes of different
    components are paired if their signatures and the shingles they share with other components at all
    leave a link possible.  This finds the links that do not run through a hub.
@@ -30,6 +32,7 @@ THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 BITS = 4
+PARITY_CELLS = 1024
 #: 4.5 standard errors of the signature estimate below the threshold: as rare a miss as in all bands.
 LEAST_ESTIMATE = 0.57
 
@@ -41,7 +44,7 @@ _FACTORS = _random.integers(1, 2**63, MINIMA, dtype=_U64) * _U64(2) + _U64(1)
 _OFFSETS = _random.integers(1, 2**63, MINIMA, dtype=_U64)
 _word_hash = Memo(xxhash.xxh3_64_intdigest)
 
-FEATURES = "set_key bigint, n_shingles bigint, bands array<bigint>, planes array<bigint>"
+FEATURES = "set_key bigint, n_shingles bigint, bands array<bigint>, planes array<bigint>, parities array<bigint>"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -93,16 +96,23 @@ def bit_planes(least: np.ndarray) -> np.ndarray:
     return np.concatenate([np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits])
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the shingles, 64 cells to a word."""
+    cells = (hashes >> _U64(40)) % _U64(PARITY_CELLS)
+    counts = np.bincount(cells.astype(np.int64), minlength=PARITY_CELLS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _features(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         hashes = shingles(text)
         if len(hashes):
             least = minima(hashes)
-            rows.append((set_key(hashes), len(hashes), band_keys(least), bit_planes(least)))
+            rows.append((set_key(hashes), len(hashes), band_keys(least), bit_planes(least), parities(hashes)))
         else:
-            rows.append((None, 0, None, None))
-    found = pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands", "planes"])
+            rows.append((None, 0, None, None, None))
+    found = pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands", "planes", "parities"])
     # A plain column with a missing key would turn all keys into floats and round them.
     return found.assign(set_key=pd.array([row[0] for row in rows], "Int64"))
 
@@ -134,6 +144,12 @@ def estimate(a: Column, b: Column) -> Column:
     return (equal / MINIMA - chance) / (1 - chance)
 
 
+def within_reach(n: Column, a: Column, b: Column) -> Column:
+    """Whether sets of ``n`` shingles together can be linked, going by the cells in which their parities differ."""
+    differing = sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(PARITY_CELLS // 64)), F.lit(0))
+    return (100 - THRESHOLD_PERCENT) * n >= (100 + THRESHOLD_PERCENT) * differing
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     a, b = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
@@ -169,7 +185,8 @@ def set_components(spark: SparkSession, docs: DataFrame, found: DataFrame) -> Da
     # One row, with its signature and one document's id, for every set that shares a bucket.
     shared = members.select("set_key").distinct()
     first = nodes.join(shared, "set_key", "left_semi").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("planes").alias("planes"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("planes").alias("planes"),
+        F.first("parities").alias("parities"))
     signatures = write_table(spark, first, "signatures")
     ids = signatures.select(F.col("doc_id").alias("id")).distinct()
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
@@ -177,16 +194,17 @@ def set_components(spark: SparkSession, docs: DataFrame, found: DataFrame) -> Da
     sets = write_table(spark, sets.join(signatures.select("set_key"), "set_key", "left_semi"), "shingle-sets")
 
     def side(name: str) -> DataFrame:
-        return signatures.select(F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("planes").alias(f"p_{name}"))
+        return signatures.select(F.col("set_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "planes", "parities")))
 
-    close = estimate(F.col("p_a"), F.col("p_b")) >= LEAST_ESTIMATE
+    close = estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE
+    close &= within_reach(F.col("n_a") + F.col("n_b"), F.col("parities_a"), F.col("parities_b"))
     spokes = members.where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     links = write_table(spark, confirmed(spokes.join(side("a"), "a").join(side("b"), "b").where(close), sets), "links")
     labels = components(spark, links)
 
     # Buckets that hold several components, and what their members share across components.
     named = signatures.join(labels, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", "n", "planes", F.coalesce("component", "set_key").alias("component"))
+        "set_key", "n", "planes", "parities", F.coalesce("component", "set_key").alias("component"))
     placed = members.select("band", "set_key").join(named.select("set_key", "component"), "set_key")
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     placed = write_table(spark, placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
@@ -198,14 +216,13 @@ def set_components(spark: SparkSession, docs: DataFrame, found: DataFrame) -> Da
     open_nodes = write_table(spark, named.join(outside, "set_key").where(100 * F.col("m") >= THRESHOLD_PERCENT * F.col("n")), "open-nodes")
 
     def end(name: str) -> DataFrame:
-        columns = [F.col(c).alias(f"{c}_{name}") for c in ("n", "m", "planes", "component")]
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("n", "m", "planes", "parities", "component")]
         return placed.select("band", "set_key").join(open_nodes, "set_key").select("band", F.col("set_key").alias(name), *columns)
 
     most = F.least("m_a", "m_b")
     possible = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
     possible &= 100 * most >= THRESHOLD_PERCENT * (F.col("n_a") + F.col("n_b") - most)
-    possible &= estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE
-    rest = end("a").join(end("b"), "band").where(possible).select("a", "b").distinct()
+    rest = end("a").join(end("b"), "band").where(possible & close).select("a", "b").distinct()
     more = write_table(spark, confirmed(rest, sets), "links")
     return labels if more.isEmpty() else components(spark, links.union(more))
 

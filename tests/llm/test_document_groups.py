@@ -4,7 +4,9 @@ import os
 import random
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickrate.llm import chat_format, exact_dedup, jobs, near_dedup
@@ -83,3 +85,17 @@ def test_pipeline(spark, data_dir, scale):
     out = corpus_pipeline.run(spark, folder)
     assert 0 < out.select("doc_id").distinct().count() <= docs.count()
     assert out.where("n_tokens * 4 <> octet_length(token_ids)").isEmpty()
+
+
+def test_parities_never_rule_out_a_link(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for size in (1, 4, 7, 40, 700, 9000):
+        for shared in sorted({size, size - size // 7, size - size // 7 - 1, size // 2} - {0}):
+            numbers = draw.integers(0, 2**64, 2 * size - shared, dtype=np.uint64)
+            a, b = numbers[:size], numbers[size - shared :]
+            linked = 100 * shared >= 75 * len(numbers)
+            rows.append((2 * size, near_dedup.parities(a).tolist(), near_dedup.parities(b).tolist(), linked))
+    df = spark.createDataFrame(rows, "n int, a array<bigint>, b array<bigint>, linked boolean")
+    reach = df.select("linked", near_dedup.within_reach(F.col("n"), F.col("a"), F.col("b")).alias("reach")).collect()
+    assert all(r.reach for r in reach if r.linked) and not all(r.reach for r in reach)
