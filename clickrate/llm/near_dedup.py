@@ -42,7 +42,7 @@ _random = np.random.default_rng(20240229)
 _PLACES = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=_U64) * _U64(2) + _U64(1)
 _FACTORS = _random.integers(1, 2**63, MINIMA, dtype=_U64) * _U64(2) + _U64(1)
 _OFFSETS = _random.integers(1, 2**63, MINIMA, dtype=_U64)
-_word_hash = Memo(xxhash.xxh3_64_intdigest)
+_word_hash = Memo(xxhash.xxh3_64_intdigest, limit=200_000)
 
 FEATURES = "set_key bigint, n_shingles bigint, bands array<bigint>, planes array<bigint>, parities array<bigint>"
 
@@ -191,7 +191,8 @@ def set_components(spark: SparkSession, docs: DataFrame, found: DataFrame) -> Da
     ids = signatures.select(F.col("doc_id").alias("id")).distinct()
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
     sets = texts.select(F.pandas_udf(_sets, "set_key bigint, shingles binary")(F.coalesce("text", F.lit(""))).alias("s")).select("s.*").distinct()
-    sets = write_table(spark, sets.join(signatures.select("set_key"), "set_key", "left_semi"), "shingle-sets")
+    # Repeated ids may add sets that no pair names.  A join by key would have all texts hashed to drop them.
+    sets = write_table(spark, sets, "shingle-sets")
 
     def side(name: str) -> DataFrame:
         return signatures.select(F.col("set_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "planes", "parities")))
