@@ -40,7 +40,7 @@ def _land(topic, folder, where=None):
 
 
 def _run_detector(spark, root, seeds, on_batch=None):
-    records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
+    records = sources.by_partition(sources.read_topic_files(spark, os.path.join(root, "land", "*")), 3)
     updates = detector.detector_updates(records, PRODUCTION, seeds, sources.read_heartbeats(spark, os.path.join(root, "beats")))
     return detector.start_detector(spark, updates, os.path.join(root, "registry"), os.path.join(root, "ckpt"), on_batch=on_batch)
 
@@ -87,19 +87,41 @@ def test_stream_detector_restart_is_idempotent(spark, topic, seeds, tmp_path):
     assert as_rows(restarted.collect()) == as_rows(table.select("ip", "detected_at", "last_seen", "expires_at").collect())
 
 
-def test_window_stream_matches_table(spark, topic, tmp_path):
+def test_stream_detector_waits_for_lagging_partitions(spark, topic, seeds, tmp_path):
+    """Partition 1, which holds the fast sender, is read after the others reached the end of their hour."""
     root = str(tmp_path)
-    _land(topic, os.path.join(root, "land", "part-0"))
+    _land(topic, os.path.join(root, "land", "part-0"), F.col("kafka_partition") != 1)
+    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
+    _run_detector(spark, root, seeds).awaitTermination()
+    early = F.col("broker_time") < F.lit(DAY + dt.timedelta(seconds=600))
+    _land(topic, os.path.join(root, "land", "part-1"), (F.col("kafka_partition") == 1) & early)
+    _run_detector(spark, root, seeds).awaitTermination()
+    _land(topic, os.path.join(root, "land", "part-2"), (F.col("kafka_partition") == 1) & ~early)
+    _run_detector(spark, root, seeds).awaitTermination()
+    streamed = _finish(spark, root, seeds)
+    table = detect.detect_bots(_table_panes(topic), PRODUCTION, seeds)
+    assert streamed.count() == 2
+    assert as_rows(streamed.collect()) == as_rows(table.select("ip", "detected_at", "last_seen", "expires_at").collect())
+
+
+@pytest.mark.parametrize("last", [None, 1])
+def test_window_stream_matches_table(spark, topic, tmp_path, last):
+    """Also if partition ``last`` is read in a batch after all others."""
+    root = str(tmp_path)
+    late = F.lit(False) if last is None else F.col("kafka_partition") == last
+    _land(topic, os.path.join(root, "land", "part-0"), ~late)
     sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
 
     def start():
-        records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
-        ev = clocked(decoded_stream(records), sources.read_heartbeats(spark, os.path.join(root, "beats")), record_id=events.RECORD_ID)
+        records = sources.by_partition(sources.read_topic_files(spark, os.path.join(root, "land", "*")), 3)
+        ev = clocked([decoded_stream(r) for r in records], sources.read_heartbeats(spark, os.path.join(root, "beats")), record_id=events.RECORD_ID)
         out = windows.flag_bots_stream(ev, PRODUCTION)
         return out.writeStream.format("parquet").option("path", os.path.join(root, "out")).option(
             "checkpointLocation", os.path.join(root, "ckpt")
         ).trigger(availableNow=True).start()
 
+    start().awaitTermination()
+    _land(topic, os.path.join(root, "land", "part-1"), late)
     start().awaitTermination()
     sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
     for _ in range(2):
