@@ -1,7 +1,8 @@
 """Mixing documents so that the expected tokens of each domain match target weights.
 
 A document may belong to several domains at once.  A classifier fitted on a labelled table gives each
-document a probability per domain, and its tokens count towards every domain in these shares.  Projected
+document a probability per domain, and its tokens count towards every domain in these shares.  ``tokens``
+is a column of the documents, since languages differ in how many tokens a word has.  Projected
 gradient steps on the weighted squared differences between totals and targets then fit one rate per
 document.  A step needs only the totals, a few numbers, so each is one aggregation over all documents.
 """
@@ -41,14 +42,14 @@ def _words(docs: DataFrame) -> DataFrame:
 
 
 def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """Add ``posterior``, the probability of each of ``domains``, and ``tokens``, the number of words."""
+    """Add ``posterior``, the probability of each of ``domains``; the count ``tokens`` becomes a double."""
     index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = _words(labelled).withColumn("__label", index.cast("double")).where("__label >= 0")
-    tokens = F.size(F.filter("__words", lambda w: w != "")).cast("double").alias("tokens")
+    docs = docs.withColumn("tokens", F.col("tokens").cast("double"))
     present = [int(r[0]) for r in known.select("__label").distinct().collect()]
     if len(present) < 2:
         sure = F.array(*(F.lit(1.0 if i in present else (0.0 if present else 1 / len(domains))) for i in range(len(domains))))
-        return _words(docs).select(*docs.columns, tokens, sure.alias("posterior"))
+        return _words(docs).select(*docs.columns, sure.alias("posterior"))
     stages = [
         HashingTF(inputCol="__words", outputCol="__counts", numFeatures=WORD_BUCKETS),
         Normalizer(inputCol="__counts", outputCol="__features"),
@@ -57,7 +58,7 @@ def with_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) ->
     ]
     scored = Pipeline(stages=stages).fit(known).transform(_words(docs))
     shares = F.slice(F.concat(vector_to_array("__posterior"), F.array_repeat(F.lit(0.0), len(domains))), 1, len(domains))
-    return scored.select(*docs.columns, tokens, shares.alias("posterior"))
+    return scored.select(*docs.columns, shares.alias("posterior"))
 
 
 def _rate(posterior: Column, steps: list[list[float]], least: float) -> Column:
@@ -111,8 +112,9 @@ def _copies(rate: Column) -> Column:
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> DataFrame:
-    """``docs`` without ``text``, but with ``tokens``, ``posterior``, ``rate`` and ``copies`` of each document.
+    """``docs`` without ``text``, but with ``posterior``, ``rate`` and ``copies`` of each document.
 
+    ``docs`` holds the number of ``tokens`` of each text; it is read once, so it may be counted on the way.
     Null and empty texts have no tokens; their rate follows the classifier like that of any other.
     """
     spark = prepare(docs.sparkSession)
@@ -123,7 +125,10 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total
 
 
 def repeat(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> DataFrame:
-    """``docs`` with every row as often as the mix asks for."""
+    """``docs`` with every row as often as the mix asks for.
+
+    ``docs`` holds the number of ``tokens`` of each text and is read twice, so it should be a written table.
+    """
     spark = prepare(docs.sparkSession)
     scored = with_posteriors(docs, labelled, list(targets))
     weighted = write_table(spark, scored.select("tokens", "posterior"), "posteriors")

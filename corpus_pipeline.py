@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrate.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
-from clickrate.llm.jobs import LANGUAGE_WEIGHTS, RANKS_FILE, vocabulary_path
+from clickrate.llm import bpe, exact_dedup, mixing, near_dedup, token_counts, toxicity
+from clickrate.llm.jobs import LANGUAGE_WEIGHTS, RANKS_FILE, TOKENIZER_FILE, vocabulary_path
 from clickrate.llm.labelled import labelled_sample
 from clickrate.sources.store import write_table
 from clickrate.sources.tables import read_table
@@ -33,8 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the wanted language shares ask for, at least once."""
-    return mixing.repeat(docs, mixing.labelled_sample(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0)
+    """Every document as often as the wanted language shares of all tokens ask for, at least once."""
+    counted = token_counts.count_tokens(docs, vocabulary_path(TOKENIZER_FILE), n_tokens="tokens")
+    counted = write_table(spark, counted, "token-counts")
+    return mixing.repeat(counted, mixing.labelled_sample(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0).drop("tokens")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,6 +119,7 @@ def test_mix_meets_targets_and_drops_nothing(spark):
     # Made-up words of two languages; the last text has both.
     rows = [(i, "red green blue sky " * 5, "en") for i in range(90)] + [(i, "rot blau himmel gelb " * 5, "de") for i in range(100, 130)]
     docs = spark.createDataFrame(rows + [(200, "red rot blue blau", None), (201, None, None)], "doc_id int, text string, lang string")
+    docs = docs.withColumn("tokens", F.when(F.col("doc_id") == 201, 0).when(F.col("doc_id") < 100, 40).otherwise(70))
     mix = mixing.mixed(docs, mixing.labelled_sample(docs, "lang"), {"en": 0.5, "de": 0.5}, least=1.0).collect()
     total = sum(r.tokens * r.rate for r in mix)
     assert sum(r.tokens * r.rate * r.posterior[0] for r in mix) / total == pytest.approx(0.5, abs=0.01)
@@ -126,6 +127,15 @@ def test_mix_meets_targets_and_drops_nothing(spark):
     assert mixing.mixed(docs.limit(0), docs.limit(0).select("text", F.col("lang").alias("domain")), {"en": 1.0}).count() == 0
 
 
+def test_mix_meets_targets_in_tokens_of_the_vocabulary(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    tokenizer = Tokenizer.from_file(jobs.vocabulary_path(jobs.TOKENIZER_FILE))
+    mix = jobs.mixed_documents(spark, folder).collect()
+    totals = sum(len(tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids) * r.rate * np.array(r.posterior) for r in mix)
+    assert (totals / totals.sum()).tolist() == pytest.approx(list(jobs.LANGUAGE_WEIGHTS.values()), abs=0.001)
+
+
 def test_rates_meet_targets_that_take_a_document_out(spark):
     rows = [(10.0, [1.0, 0.0]), (10.0, [0.5, 0.5]), (10.0, [0.0, 1.0])]
     weighted = spark.createDataFrame(rows, "tokens double, posterior array<double>")
