@@ -4,7 +4,9 @@ Four strict patterns with checks (address parts, Luhn digits, number lengths) gi
 take the longest match and drop it if its check fails, so a phone number that stands next to a card
 number is lost.  Generators with high recall therefore propose further, overlapping spans.  Boosted trees
 judge them by format and context.  They are fitted on the candidates whose truth the strict patterns tell,
-counted in cells of equal features over all documents, and applied as a column expression.
+counted in cells of equal features over all documents, and applied as a column expression.  National phone
+numbers and addresses such as ``name (at) host (dot) org`` are in notations that no strict pattern matches.
+That says nothing about their truth, so they are judged like strict ones in the same context.
 """
 
 from __future__ import annotations
@@ -30,14 +32,20 @@ BASE = {
 
 #: Proposals of high recall, by kind.
 GENERATORS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]{1,63}+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63}+){1,8}+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:"
+    r"\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}+(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63}+){1,8}+|"
+    r"\x20?@\x20?[A-Za-z0-9-]{1,63}+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63}+){1,8}+)",
     "ip": r"(?<![0-9.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}+(?![0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{2,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9A-Za-z])",
 }
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|visa|pay|address|host|server|ip)[^\p{L}]*$"
+PHONE_CUES = r"(?i)(?:phone|tel|call|mobile|fax)[^\p{L}]*$"
 CONTEXT = 16
-FEATURES = ("kind", "digits", "check", "plus", "marks", "before", "after", "cue")
+#: Notations of a candidate.  The unknown one comes first, so that a split that sets loose ones apart leaves it with the strict ones.
+OTHER, STRICT, LOOSE = range(3)
+#: Of equally good splits the first feature's is taken; the notation leads, as the others can only stand in for it.
+FEATURES = ("notation", "kind", "digits", "check", "before", "after", "cue")
 PRECISION = 0.9
 
 NO_SPANS = "array<struct<start:int,end:int,kind:int,value:string,rank:double>>"
@@ -103,18 +111,31 @@ def _character(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*$"), 0).when(text.rlike("[0-9]"), 1).when(text.rlike(r"\p{L}"), 2).otherwise(3)
 
 
+def notation(span: Column, earlier: Column) -> Column:
+    """Whether a candidate is written as strict patterns ask, well formed in another way, or loosely.
+
+    Loose are addresses with bare spaces, and phone numbers of digits and spaces alone that no word announces.
+    """
+    value = span["value"]
+    hidden = value.rlike(r"[(\[](?:at|dot)[)\]]")
+    email = F.when(hidden & value.rlike(r"[A-Za-z]{2}$") & ~value.rlike(r"\.\x20|@\x20|\x20[.@]"), OTHER).when(hidden | value.contains(" "), LOOSE)
+    phone = F.when(value.startswith("+"), STRICT).when(value.rlike(r"[().-]") | earlier.rlike(PHONE_CUES), OTHER).otherwise(LOOSE)
+    return F.coalesce(F.when(span["kind"] == KINDS.index("email"), email).when(span["kind"] == KINDS.index("phone"), phone), F.lit(STRICT))
+
+
 def described(text: Column, span: Column) -> Column:
     """The format and context features of a candidate, each a small whole number."""
     value = span["value"]
     check = F.coalesce(*(F.when(span["kind"] == i, valid(span, kind)) for i, kind in enumerate(KINDS)))
     earlier = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
     later = F.substring(text, span["end"] + 1, F.lit(2))
+    # A phone number without a country code counts as if it had one of one digit.
+    country = ((span["kind"] == KINDS.index("phone")) & ~value.startswith("+")).cast("int")
     return F.struct(
+        notation(span, earlier).alias("notation"),
         span["kind"].alias("kind"),
-        F.length(digits(value)).alias("digits"),
+        (F.length(digits(value)) + country).alias("digits"),
         check.cast("int").alias("check"),
-        value.startswith("+").cast("int").alias("plus"),
-        value.rlike(r"[(@\[]").cast("int").alias("marks"),
         _character(F.right(earlier, F.lit(1))).alias("before"),
         _character(later).alias("after"),
         earlier.rlike(CUES).cast("int").alias("cue"),
@@ -124,7 +145,8 @@ def described(text: Column, span: Column) -> Column:
 def with_spans(docs: DataFrame) -> DataFrame:
     """Add ``base``, all strict matches, and ``candidates``, proposals that are no base span, with their features.
 
-    ``truth`` of a candidate is 1 if it is a valid strict match, null if it lies in a failed one, else 0.
+    ``truth`` of a candidate is 1 if it is a valid strict match, null if it lies in a failed one or is well
+    formed in a notation that strict patterns can't match, else 0.
     """
     none = F.array().cast(NO_SPANS)
     hint = F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]")
@@ -136,7 +158,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
         same = F.exists(over, lambda b: (b["rank"] == 1) & (b["kind"] == span["kind"]) & (b["start"] == span["start"]) & (b["end"] == span["end"]))
         truth = F.when(same, 1).when(F.exists(over, lambda b: b["rank"] == 1), 0).when(
             F.exists(over, lambda b: (b["rank"] == 0) & ((b["start"] < span["start"]) | (b["end"] > span["end"]))), F.lit(None).cast("int")).otherwise(0)
-        return F.struct(span.alias("span"), described(F.col("text"), span).alias("features"), truth.alias("truth"))
+        return _bound(described(F.col("text"), span), lambda features: F.struct(
+            span.alias("span"), features.alias("features"), F.when(features["notation"] != OTHER, truth).alias("truth")))
 
     docs = docs.withColumn("base", F.when(hint, every).otherwise(none))
     return docs.withColumn("candidates", F.transform(F.when(hint, proposed).otherwise(none), judged))

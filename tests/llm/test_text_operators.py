@@ -101,6 +101,18 @@ def test_personal_data(spark):
     assert rows[2].spans == [] and rows[3].spans == []
 
 
+def test_personal_data_in_notations_without_a_strict_match(spark):
+    # All made up: reserved phone numbers and domains, and plain numbers that are no phone numbers.
+    hidden = ["(555) 123-4567", "555-123-4567", "name (at) host (dot) example", "name[at]host.example"]
+    texts = [f"so write {value} or not" for value in hidden] + ["so call 5551234567 or not", "so write 1704067200 or not", "so write 512 768 1024 or not"]
+    known = [f"so write +1 212-555-{i:04d} or a.b{i}@mail.example.com or not" for i in range(100, 140)]
+    # Addresses that end a sentence, and plain numbers, are many.
+    known += [f"so write a{i}@mail.example.com. Then {1704067200 + i} or not" for i in range(80)]
+    df = spark.createDataFrame(list(enumerate(texts + known)), "doc_id int, text string")
+    rows = {r.doc_id: [s.value for s in r.spans] for r in personal_data.find(df).collect()}
+    assert [rows[i] for i in range(len(texts))] == [[value] for value in hidden] + [["5551234567"], [], []]
+
+
 @pytest.mark.parametrize("label, operator, fold, folds", [("toxic", toxicity, 2, 4), ("quality", quality, 0, 5)])
 def test_classifiers_on_held_out_labels(spark, data_dir, label, operator, fold, folds):
     folder = os.path.join(data_dir, "sf0.1")
