@@ -97,8 +97,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     order = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)] or [0.5]
-    starts, least = docs.select(order.alias("id")).agg(F.percentile_approx("id", shares, 10000), F.min("id")).first()
-    bounds = sorted({least, *(starts or ())} - {None})
+    ids = docs.select(order.alias("id"))
+    cuts = F.array(*map(F.lit, sorted(set(ids.agg(F.percentile_approx("id", shares, 10000)).first()[0] or ())))).cast("array<bigint>")
+    # Quantiles are computed as doubles, which round large ids, so each range starts at the smallest id that lies in it.
+    ranges = ids.groupBy(F.size(F.filter(cuts, lambda c: c <= F.col("id"))).alias("range")).agg(F.min("id").alias("start"))
+    bounds = sorted(row["start"] for row in ranges.collect())
     starts = F.array(*map(F.lit, bounds)).cast("array<bigint>")
     own = F.size(F.filter(starts, lambda b: b <= F.col("__order")))
     before = F.when(own > 1, own - 1).otherwise(F.lit(len(bounds)))

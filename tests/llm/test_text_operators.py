@@ -78,8 +78,10 @@ def test_sketches_are_exact_for_small_sets_and_merge(spark):
     assert len(merged["g"]) == len(_shingles(a) | _shingles(b)) and merged["h"] == []
 
 
-def test_next_document_is_found_across_ranges(spark):
-    ids = random.Random(2).sample(range(1000), 200)
+@pytest.mark.parametrize("least, most", [(0, 1000), (-(2**63) + 1, 2**63 - 1)])
+def test_next_document_is_found_across_ranges(spark, least, most):
+    draw = random.Random(2)
+    ids = list({draw.randrange(least, most) for _ in range(200)})
     df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
     found = {r.doc_id: r.next_text for r in fingerprints.with_next(df, ["text"]).collect()}
     order = sorted(ids)
