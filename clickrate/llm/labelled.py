@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents, to fit classifiers on."""
+"""Bounded samples of documents, with and without labels, to fit classifiers on."""
 
 from __future__ import annotations
 
@@ -25,3 +25,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
+def unlabelled_sample(docs: DataFrame, training: Column, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` of at most ``rows`` documents for which ``training`` holds, whether they have a label or not.
+
+    It is drawn like the labelled sample; documents without an id are left out.
+    """
+    drawn = docs.where(training & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.join(F.broadcast(drawn), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))

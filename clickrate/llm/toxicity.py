@@ -61,11 +61,27 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return theta[:-1], float(theta[-1])
 
 
-def fit(sample: DataFrame, vocabulary: int = VOCABULARY) -> WordModel:
-    """Fit on rows ``text, label``: rows labelled 1 are the toxic examples, all rows the unlabelled text.
+def toxic_share(toxic: np.ndarray, unlabelled: np.ndarray) -> float:
+    """An estimate of the share of toxic texts among the unlabelled ones, from the presence of words in both.
 
-    The class prior is the share of ones.  The vocabulary holds the words whose frequency among toxic
-    examples differs most from that among all rows.  Without toxic examples every text scores close to 0.
+    A word's share of all texts is at least its share of toxic texts times the share that is toxic.  The
+    least ratio of the two is thus an upper bound, and close where a word hardly occurs in clean text.
+    Counts are moved by their standard error, so that rare words don't decide.
+    """
+    seen, found = toxic.sum(0, dtype=float), unlabelled.sum(0, dtype=float)
+    sure = np.maximum(seen - np.sqrt(seen), 0) / len(toxic)
+    most = (found + np.sqrt(found) + 1) / max(1, len(unlabelled))
+    return float(min([1.0, *(most[sure > 0] / sure[sure > 0])]))
+
+
+def fit(sample: DataFrame, unlabelled: DataFrame | None = None, prior: float | None = None, vocabulary: int = VOCABULARY) -> WordModel:
+    """Fit on rows ``text, label``: rows labelled 1 are the toxic examples.
+
+    If the sample has clean rows too, all its rows serve as the unlabelled text.  A sample of confirmed toxic
+    rows alone says nothing about other texts; these then come from ``unlabelled``.  ``prior`` is the share of
+    toxic texts in the unlabelled text: by default the share of ones in the sample, or else an estimate.
+    The vocabulary holds the words whose frequency among toxic examples differs most from that among all
+    rows.  Without toxic examples every text scores close to 0.
     """
     spark = prepare(sample.sparkSession)
     words_of = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(distinct_words(t))), "array<string>")
@@ -73,6 +89,13 @@ def fit(sample: DataFrame, vocabulary: int = VOCABULARY) -> WordModel:
     n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not toxic:
         return WordModel({}, -5.0)
+    confirmed_only = toxic == n
+    if confirmed_only:
+        if unlabelled is None:
+            raise ValueError("a sample without clean rows needs unlabelled texts beside it")
+        others = unlabelled.select(F.lit(0).alias("label"), words_of("text").alias("words"))
+        rows = rows.unionByName(write_table(spark, others, "toxicity-unlabelled"))
+        n = rows.count()
     counts = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")
     )
@@ -85,7 +108,11 @@ def fit(sample: DataFrame, vocabulary: int = VOCABULARY) -> WordModel:
     x = np.zeros((len(found), len(chosen)), np.float32)
     for row, places in enumerate(found["present"]):
         x[row, np.asarray(places, int)] = 1
-    weights, bias = fit_non_negative(x[found["label"] == 1], x, min(toxic / n, 0.99))
+    examples, texts = x[found["label"] == 1], x[found["label"] == 0] if confirmed_only else x
+    if prior is None:
+        prior = toxic_share(examples, texts) if confirmed_only else toxic / n
+    # An estimated share is less certain, so single words count for less.
+    weights, bias = fit_non_negative(examples, texts, min(prior, 0.99), decay=1e-4 if confirmed_only else 1e-5)
     return WordModel(dict(zip(chosen, weights.tolist())), bias)
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from clickrate.llm import bpe, exact_dedup, mixing, near_dedup, token_counts, toxicity
 from clickrate.llm.jobs import LANGUAGE_WEIGHTS, RANKS_FILE, TOKENIZER_FILE, vocabulary_path
-from clickrate.llm.labelled import labelled_sample
+from clickrate.llm.labelled import labelled_sample, unlabelled_sample
 from clickrate.sources.store import write_table
 from clickrate.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    model = toxicity.fit(labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic", F.lit(True)))
+    everywhere = F.lit(True)
+    model = toxicity.fit(labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic", everywhere), unlabelled_sample(docs, everywhere))
     scored = toxicity.score(docs, model, column="__toxicity")
     return scored.where(F.col("__toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 

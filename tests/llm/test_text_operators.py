@@ -129,6 +129,19 @@ def test_classifiers_on_held_out_labels(spark, data_dir, label, operator, fold,
     assert all(0 <= r.score <= 1 for r in operator.score(odd, model).collect())
 
 
+def test_toxicity_from_confirmed_toxic_rows_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = labelled.fold(4) == 2
+    sample = labelled.labelled_sample(docs, labels.where("toxic = 1"), "toxic", ~held_out)
+    model = toxicity.fit(sample, labelled.unlabelled_sample(docs, ~held_out))
+    rows = toxicity.score(docs.join(labels.where(held_out), "doc_id"), model).select("score", "toxic").collect()
+    right = [(r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in rows]
+    assert sum(right) >= 0.95 * len(rows)
+    assert sum(ok for ok, r in zip(right, rows) if r.toxic) >= 0.8 * sum(bool(r.toxic) for r in rows)
+
+
 def test_mix_meets_targets_and_drops_nothing(spark):
     # Made-up words of two languages; the last text has both.
     rows = [(i, "red green blue sky " * 5, "en") for i in range(90)] + [(i, "rot blau himmel gelb " * 5, "de") for i in range(100, 130)]
