@@ -192,10 +192,11 @@ def open_sets(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFra
     """``node, n, shingles`` of the distinct sets that share enough shingles with others to have a partner."""
     short = F.xxhash64("name")
     postings = found.select(short.alias("key"), F.explode("first").alias("shingle"))
-    # Copies of a text are counted each, which can only keep more sets than needed.
     shared = postings.join(shared_shingles(postings, "key").select("shingle"), "shingle").groupBy("key").agg(F.count(F.lit(1)).alias("shared"))
-    distinct = found.where("n > 0").groupBy("name").agg(F.min(F.struct("row", "doc_id")).alias("one"), F.first("n").alias("n"))
-    kept = distinct.join(shared, F.xxhash64("name") == F.col("key")).where(F.col("shared") > F.floor(least_overlap(F.col("n")) / 20))
+    distinct = found.where("n > 0").groupBy("name").agg(F.min(F.struct("row", "doc_id")).alias("one"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies"))
+    # Every copy of a text adds the same shingles.  Where names share a key, their counts only add up.
+    enough = F.col("shared") >= F.col("copies") * (F.floor(least_overlap(F.col("n")) / 20) + 1)
+    kept = distinct.join(shared, F.xxhash64("name") == F.col("key")).where(enough)
     kept = write_table(spark, kept.select("name", "n", F.col("one.row").alias("node"), F.col("one.doc_id").alias("id")), "overlap-candidates")
     texts = docs.join(kept.select("id"), docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
     full = texts.select(F.pandas_udf(_sets, "name binary, shingles array<bigint>")(F.coalesce("text", F.lit(""))).alias("s")).select("s.*")
