@@ -7,13 +7,33 @@ read back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrate.session import job_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def removing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query as soon as it ends, not when their objects are collected."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet (to ``path`` or a new job folder) and return the written table."""
     target = path or job_folder(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    with removing_shuffles(spark):
+        df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
