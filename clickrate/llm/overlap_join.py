@@ -188,23 +188,61 @@ def shared_shingles(postings: DataFrame, node: str) -> DataFrame:
     return ends.where("hub <> other").select("shingle", "hub")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, shared`` from sorted rows ``shingle, key``: how many of a key's rows have a shingle with other keys too.
+
+    A shingle may go on in the partition before or after this one, so the first and the last count as shared.
+    """
+    open_shingle, open_key, held, known = None, None, 0, True
+    for batch in batches:
+        shingle, key = (column.to_numpy() for column in batch.columns)
+        if not len(key):
+            continue
+        start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+        stop = np.append(start[1:], len(key))
+        shared = key[start] != key[stop - 1]
+        goes_on = open_shingle is None or shingle[0] == open_shingle
+        if goes_on:
+            shared[0] |= known or key[0] != open_key
+        keys, counts = np.unique(key[np.repeat(shared, stop - start)], return_counts=True)
+        if held and goes_on and shared[0]:
+            keys, counts = np.append(keys, open_key), np.append(counts, held)
+        # Rows of the last shingle wait until another key turns up; as they share one key, a count is enough.
+        same = goes_on and len(start) == 1 and not shared[0]
+        held = 0 if shared[-1] else (held if same else 0) + int(stop[-1] - start[-1])
+        open_shingle, open_key, known = shingle[-1], key[-1], bool(shared[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["key", "shared"])
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([open_key], pa.int64()), pa.array([held], pa.int64())], ["key", "shared"])
+
+
+def shared_counts(postings: DataFrame) -> DataFrame:
+    """``key, shared``: the number of rows of each key in ``postings`` (``key, shingle``) whose shingle other keys have too.
+
+    Rows are dealt by ranges of shingle and key, so that a shingle found everywhere is spread over many tasks.
+    """
+    dealt = postings.select("shingle", "key").repartitionByRange("shingle", "key").sortWithinPartitions("shingle", "key")
+    return dealt.mapInArrow(_counted, "key bigint, shared bigint").groupBy("key").agg(F.sum("shared").alias("shared"))
+
+
 def open_sets(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFrame:
     """``node, n, shingles`` of the distinct sets that share enough shingles with others to have a partner."""
-    short = F.xxhash64("name")
-    postings = found.select(short.alias("key"), F.explode("first").alias("shingle"))
-    shared = postings.join(shared_shingles(postings, "key").select("shingle"), "shingle").groupBy("key").agg(F.count(F.lit(1)).alias("shared"))
-    distinct = found.where("n > 0").groupBy("name").agg(F.min(F.struct("row", "doc_id")).alias("one"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies"))
-    # Every copy of a text adds the same shingles.  Where names share a key, their counts only add up.
+    shared = shared_counts(found.select(F.xxhash64("name").alias("key"), F.explode("first").alias("shingle")))
+    distinct = found.where("n > 0").groupBy("name").agg(
+        F.min(F.struct("row", "doc_id")).alias("one"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies"))
+    # Every copy of a text adds the same shingles.  Where names have one key, their counts only add up.
     enough = F.col("shared") >= F.col("copies") * (F.floor(least_overlap(F.col("n")) / 20) + 1)
     kept = distinct.join(shared, F.xxhash64("name") == F.col("key")).where(enough)
     kept = write_table(spark, kept.select("name", "n", F.col("one.row").alias("node"), F.col("one.doc_id").alias("id")), "overlap-candidates")
     texts = docs.join(kept.select("id"), docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
-    full = texts.select(F.pandas_udf(_sets, "name binary, shingles array<bigint>")(F.coalesce("text", F.lit(""))).alias("s")).select("s.*")
+    # Said to be nondeterministic so that Spark doesn't run it a second time to filter its result.
+    full = F.pandas_udf(_sets, "name binary, shingles array<bigint>").asNondeterministic()
+    full = texts.select(full(F.coalesce("text", F.lit(""))).alias("s")).select("s.*")
     # Repeated ids may bring other texts along; these have no name in the list.
     full = write_table(spark, full.join(kept.select("name", "node", "n"), "name").dropDuplicates(["name"]).drop("name"), "overlap-sets")
-    every = full.select("node", F.explode("shingles").alias("shingle"))
-    often = every.join(shared_shingles(every, "node").select("shingle"), "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
-    return write_table(spark, full.join(often, "node").where(F.col("shared") >= least_overlap(F.col("n"))).drop("shared"), "overlap-open")
+    often = shared_counts(full.select(F.col("node").alias("key"), F.explode("shingles").alias("shingle")))
+    kept = full.join(often, F.col("node") == F.col("key")).where(F.col("shared") >= least_overlap(F.col("n")))
+    return write_table(spark, kept.select("node", "n", "shingles"), "overlap-open")
 
 
 def set_links(spark: SparkSession, sets: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickrate.llm import overlap_join
@@ -34,6 +35,26 @@ def test_merge_finds_ids_in_enough_lists():
             assert dict(merge_skip(lists, least)) == {i: n for i, n in counts.items() if n >= least}
 
 
+def test_shared_shingles_are_counted_by_key(spark):
+    draw = random.Random(6)
+    rows = [(key, draw.choice([1, 2, 3, 900]) if draw.random() < 0.3 else draw.randrange(10**6)) for key in range(60) for _ in range(40)]
+    rows += [(7, 5_000_000)] * 25_000 + [(8, 6_000_000), (9, 6_000_000)]
+    owners = {}
+    for key, shingle in rows:
+        owners.setdefault(shingle, set()).add(key)
+    least = Counter(key for key, shingle in rows if len(owners[shingle]) > 1)
+    dealt = spark.createDataFrame(rows, "key bigint, shingle bigint")
+    one = {r.key: r.shared for r in overlap_join.shared_counts(dealt.union(dealt.limit(0))).collect()}
+    assert all(one.get(key, 0) >= n for key, n in least.items())
+    # Only the shingles at the ends of a partition may be counted too many.
+    batches = [sorted((shingle, key) for key, shingle in rows)[i : i + 500] for i in range(0, len(rows), 500)]
+    counted = Counter()
+    for batch in overlap_join._counted(pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*b)], ["shingle", "key"]) for b in batches):
+        for row in batch.to_pylist():
+            counted[row["key"]] += row["shared"]
+    assert {k: n for k, n in counted.items() if n} == dict(least)
+
+
 def test_links_join_what_all_pairs_join():
     draw = random.Random(4)
     for _ in range(60):
