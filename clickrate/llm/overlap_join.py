@@ -170,15 +170,17 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key != current:
                 yield from links()
                 current, nodes, asking, sets = key, [], [], []
+            elif (node[row], asks[row]) == (nodes[-1], asking[-1]):
+                continue
             nodes.append(node[row])
             asking.append(asks[row])
             sets.append(batch.column(5)[row].values.to_numpy())
     yield from links()
 
 
-def _search(spark: SparkSession, rows: DataFrame) -> DataFrame:
+def _search(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataFrame:
     key = ["area", "part", "query"]
-    dealt = rows.select(*key, "node", "asks", "shingles").repartition(*key).sortWithinPartitions(*key, "node")
+    dealt = rows.join(sets.select("node", "shingles"), "node").select(*key, "node", "asks", "shingles").repartition(*key).sortWithinPartitions(*key, "node", "asks")
     return write_table(spark, dealt.mapInArrow(_searched, "a bigint, b bigint"), "overlap-links")
 
 
@@ -238,11 +240,12 @@ def open_sets(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFra
     # Said to be nondeterministic so that Spark doesn't run it a second time to filter its result.
     full = F.pandas_udf(_sets, "name binary, shingles array<bigint>").asNondeterministic()
     full = texts.select(full(F.coalesce("text", F.lit(""))).alias("s")).select("s.*")
-    # Repeated ids may bring other texts along; these have no name in the list.
-    full = write_table(spark, full.join(kept.select("name", "node", "n"), "name").dropDuplicates(["name"]).drop("name"), "overlap-sets")
+    # Repeated ids may bring other texts along, which have no name in the list, and copies, which do no harm.
+    full = write_table(spark, full.join(kept.select("name", "node", "n"), "name").drop("name"), "overlap-sets")
     often = shared_counts(full.select(F.col("node").alias("key"), F.explode("shingles").alias("shingle")))
     kept = full.join(often, F.col("node") == F.col("key")).where(F.col("shared") >= least_overlap(F.col("n")))
-    return write_table(spark, kept.select("node", "n", "shingles"), "overlap-open")
+    kept = write_table(spark, kept.select("node").distinct(), "overlap-open")
+    return full.join(kept, "node", "left_semi")
 
 
 def set_links(spark: SparkSession, sets: DataFrame) -> DataFrame:
@@ -256,10 +259,10 @@ def set_links(spark: SparkSession, sets: DataFrame) -> DataFrame:
     placed = sets.join(areas, "node")
     blocks = placed.groupBy("area").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = placed.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = write_table(spark, placed, "overlap-areas")
+    placed = write_table(spark, placed.select("area", "node", "n", "blocks", "block").distinct(), "overlap-areas")
     # Block 0 is searched together with each other block, which joins most of a family of near copies.
     others = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))).otherwise(F.array("block"))
-    links = _search(spark, placed.withColumn("part", F.explode(others)).withColumn("query", F.lit(0)).withColumn("asks", F.lit(True)))
+    links = _search(spark, placed.withColumn("part", F.explode(others)).withColumn("query", F.lit(0)).withColumn("asks", F.lit(True)), sets)
     large = placed.where("blocks > 2")
     if large.isEmpty():
         return links
@@ -271,10 +274,10 @@ def set_links(spark: SparkSession, sets: DataFrame) -> DataFrame:
     queries = outside.groupBy("area").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("queries"))
     asking = large.join(outside.select("node"), "node", "left_semi").join(queries, "area").select(
         "area", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"),
-        F.pmod(F.xxhash64("node", F.lit(1)), F.col("queries")).cast("int").alias("query"), "node", F.lit(True).alias("asks"), "shingles")
+        F.pmod(F.xxhash64("node", F.lit(1)), F.col("queries")).cast("int").alias("query"), "node", F.lit(True).alias("asks"))
     asked = large.join(queries, "area").select(
-        "area", F.col("block").alias("part"), F.explode(F.sequence(F.lit(0), F.col("queries") - 1)).alias("query"), "node", F.lit(False).alias("asks"), "shingles")
-    return links.union(_search(spark, asking.union(asked)))
+        "area", F.col("block").alias("part"), F.explode(F.sequence(F.lit(0), F.col("queries") - 1)).alias("query"), "node", F.lit(False).alias("asks"))
+    return links.union(_search(spark, asking.union(asked), sets))
 
 
 def overlapping_documents(docs: DataFrame) -> DataFrame:
