@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrate.llm.exact_dedup import normalised
-from clickrate.session import prepare
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
@@ -85,41 +84,6 @@ def merge_groups(sketches: DataFrame, key: str, column: str = "sketch", k: int =
     )
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` for each of ``columns``: its value in the row of the next ``doc_id``.
-
-    The row of the largest id is followed by that of the smallest.  Rows with equal ids follow each other
-    in the order of ``columns``; null ids come first.  Rows are dealt into ranges of ids that start at ids
-    found in the data.  The first row of each range is also sent to the range before, so neighbours meet
-    without one task holding all rows.
-    """
-    spark = prepare(docs.sparkSession)
-    order = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / parts for i in range(1, parts)] or [0.5]
-    ids = docs.select(order.alias("id"))
-    cuts = F.array(*map(F.lit, sorted(set(ids.agg(F.percentile_approx("id", shares, 10000)).first()[0] or ())))).cast("array<bigint>")
-    # Quantiles are computed as doubles, which round large ids, so each range starts at the smallest id that lies in it.
-    ranges = ids.groupBy(F.size(F.filter(cuts, lambda c: c <= F.col("id"))).alias("range")).agg(F.min("id").alias("start"))
-    bounds = sorted(row["start"] for row in ranges.collect())
-    starts = F.array(*map(F.lit, bounds)).cast("array<bigint>")
-    own = F.size(F.filter(starts, lambda b: b <= F.col("__order")))
-    before = F.when(own > 1, own - 1).otherwise(F.lit(len(bounds)))
-    placed = docs.withColumn("__order", order).withColumn(
-        "__place",
-        F.explode(
-            F.when(
-                F.array_contains(starts, F.col("__order")),
-                F.array(F.struct(own.alias("part"), F.lit(0).alias("guest")), F.struct(before.alias("part"), F.lit(1).alias("guest"))),
-            ).otherwise(F.array(F.struct(own.alias("part"), F.lit(0).alias("guest"))))
-        ),
-    )
-    following = Window.partitionBy("__place.part").orderBy("__place.guest", "__order", *columns)
-    for column in columns:
-        placed = placed.withColumn(f"next_{column}", F.lead(column).over(following))
-    return placed.where("__place.guest = 0").drop("__order", "__place")
-
-
 def as_text(a: Column) -> Column:
     """A sketch as hexadecimal text, 16 digits for each hash."""
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")

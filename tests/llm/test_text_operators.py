@@ -78,17 +78,6 @@ def test_sketches_are_exact_for_small_sets_and_merge(spark):
     assert len(merged["g"]) == len(_shingles(a) | _shingles(b)) and merged["h"] == []
 
 
-@pytest.mark.parametrize("least, most", [(0, 1000), (-(2**63) + 1, 2**63 - 1)])
-def test_next_document_is_found_across_ranges(spark, least, most):
-    draw = random.Random(2)
-    ids = list({draw.randrange(least, most) for _ in range(200)})
-    df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
-    found = {r.doc_id: r.next_text for r in fingerprints.with_next(df, ["text"]).collect()}
-    order = sorted(ids)
-    assert found == {i: str(n) for i, n in zip(order, order[1:] + order[:1])}
-    assert fingerprints.with_next(df.limit(0), ["text"]).count() == 0
-
-
 def test_personal_data(spark):
     # All made up: a reserved phone prefix and domain, and a test card number.
     card, bad_card = "4111111111111111", "4111111111111112"
