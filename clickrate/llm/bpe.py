@@ -10,7 +10,6 @@ table is recomputed from the edit until it agrees with the old one again).
 from __future__ import annotations
 
 import base64
-from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrate.llm.pretokens import Memo, pre_tokens, words
+from clickrate.llm.pretokens import Memo, for_one_stage, pre_tokens, words
 from clickrate.session import prepare
 
 ID_TYPE = np.dtype("<u4")
@@ -142,7 +141,7 @@ def parse_ranks(raw: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, raw.splitlines())}
 
 
-@cache
+@for_one_stage
 def _encoder(raw: bytes) -> TextEncoder:
     return TextEncoder(PrefixEncoder(parse_ranks(raw)))
 

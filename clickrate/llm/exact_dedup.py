@@ -67,9 +67,18 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, its columns unchanged."""
-    key = "__text_key"
-    groups = duplicate_groups(docs).select(F.col("text_sha256").alias(key), F.col("keep_id").alias("__keep_id"))
-    keyed = docs.withColumn(key, F.sha2(normalised(F.col("text")), 256))
-    kept = keyed.join(groups, (keyed[key] == groups[key]) & keyed["doc_id"].eqNullSafe(groups["__keep_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", key]).drop(key)
+    """``docs`` with one row for each distinct text, its columns unchanged.
+
+    Texts are equal as in ``mark_duplicates``, and the same row stays; of rows that repeat its ``doc_id`` and
+    text one stays.  A column named ``__row_key`` is lost.
+    """
+    key = "__row_key"
+
+    def row_key(digest: Column, doc_id: Column) -> Column:
+        return F.concat_ws(" ", digest, doc_id.cast("string")).alias(key)
+
+    spark = prepare(docs.sparkSession)
+    kept = write_table(spark, duplicate_groups(docs).select(row_key(F.col("text_sha256"), F.col("keep_id"))), "kept-texts")
+    keyed = docs.withColumn(key, row_key(F.sha2(normalised(F.col("text")), 256), F.col("doc_id")))
+    # One key for both steps, so that rows are exchanged once.
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrate.llm.pretokens import Memo
+from clickrate.llm.pretokens import Memo, drop_earlier_tables
 from clickrate.session import prepare
 from clickrate.sources.store import write_table
 
@@ -104,6 +104,7 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pd.Series) -> pd.DataFrame:
+    drop_earlier_tables()
     rows = []
     for text in texts:
         hashes = shingles(text)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 
 import regex
+from pyspark import TaskContext
 
 PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,3 +47,30 @@ class Memo(dict):
         if len(self) < self.limit and len(key) <= self.longest:
             self[key] = value
         return value
+
+
+_tables: dict = {}
+
+
+def drop_earlier_tables() -> None:
+    """Free the tables that this worker built for another stage.
+
+    Spark keeps Python workers for the stages that follow, whose memory they share.
+    """
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if _tables.get("stage") != stage:
+        _tables.clear()
+        _tables["stage"] = stage
+
+
+def for_one_stage(build: Callable) -> Callable:
+    """Keep what ``build`` returns for an argument until the worker turns to another stage."""
+
+    def kept(argument):
+        drop_earlier_tables()
+        if (build, argument) not in _tables:
+            _tables[build, argument] = build(argument)
+        return _tables[build, argument]
+
+    return kept

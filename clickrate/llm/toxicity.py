@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrate.llm.pretokens import drop_earlier_tables
 from clickrate.session import prepare
 from clickrate.sources.store import write_table
 
@@ -118,5 +119,9 @@ def fit(sample: DataFrame, unlabelled: DataFrame | None = None, prior: float | N
 
 def score(docs: DataFrame, model: WordModel, text: str = "text", column: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic; null counts as empty."""
-    scored = F.pandas_udf(lambda texts: texts.map(model.score).astype("float64"), "double")
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        drop_earlier_tables()
+        return texts.map(model.score).astype("float64")
+
     return docs.withColumn(column, scored(F.coalesce(F.col(text), F.lit(""))))
