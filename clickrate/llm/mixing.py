@@ -111,14 +111,21 @@ def _copies(rate: Column) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> DataFrame:
+def mixed(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0,
+    tokens: Column | None = None,
+) -> DataFrame:
     """``docs`` without ``text``, but with ``posterior``, ``rate`` and ``copies`` of each document.
 
-    ``docs`` holds the number of ``tokens`` of each text; it is read once, so it may be counted on the way.
-    Null and empty texts have no tokens; their rate follows the classifier like that of any other.
+    ``docs`` holds the number of ``tokens`` of each text; it is read once, so it may be counted on the way.  An
+    expression ``tokens`` takes its place if given, and may make use of ``text`` and ``posterior``.  Columns of
+    the names that are added are replaced.  Null and empty texts have no tokens; their rate follows the
+    classifier like that of any other.
     """
     spark = prepare(docs.sparkSession)
-    scored = with_posteriors(docs, labelled, list(targets)).drop("text")
+    docs = docs.drop("posterior", "rate", "copies")
+    scored = with_posteriors(docs if tokens is None else docs.withColumn("tokens", F.lit(0.0)), labelled, list(targets))
+    scored = (scored if tokens is None else scored.withColumn("tokens", tokens)).drop("text")
     weighted = write_table(spark, scored, "posteriors")
     rated = weighted.withColumn("rate", fit_rates(weighted, targets, total, least))
     return rated.withColumn("copies", _copies(F.col("rate")))
