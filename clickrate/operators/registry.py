@@ -63,6 +63,44 @@ def keep_listed(rows: DataFrame, registry: DataFrame, at: str, inclusive_start:
     return rows.join(reg, cond, "left_semi")
 
 
+def drop_during(rows: DataFrame, periods: DataFrame, at: str, bucket_s: int) -> DataFrame:
+    """Rows whose time ``at`` lies in no period ``ip, starts_at, ends_at`` of their IP (the end is outside).
+
+    Both sides are joined by IP and time bucket, so the rows of one busy IP are spread over many tasks.  A
+    period has a row for every bucket that it touches; ``bucket_s`` should be about its usual length.
+    """
+    width = F.lit(bucket_s * 1_000_000)
+
+    def bucket(time: Column) -> Column:
+        return time - F.pmod(time, width)
+
+    starts, ends = F.unix_micros("starts_at"), F.unix_micros("ends_at")
+    spread = periods.where("starts_at < ends_at").select(
+        F.col("ip").alias("_ip"), "starts_at", "ends_at", F.explode(F.sequence(bucket(starts), bucket(ends - 1), width)).alias("_bucket"))
+    same = (F.col("ip") == F.col("_ip")) & (bucket(F.unix_micros(at)) == F.col("_bucket"))
+    return rows.join(spread, same & (F.col("starts_at") <= F.col(at)) & (F.col(at) < F.col("ends_at")), "left_anti")
+
+
+def with_match(entries: DataFrame, side: str) -> DataFrame:
+    """Add ``matched``: whether an entry shares an instant with one of its IP that has another value of ``side``.
+
+    ``entries`` has ``ip, detected_at, expires_at`` and the boolean ``side``.  One sorted sweep over each IP's
+    entries does it: of the other side, either the latest end among entries that start no later lies behind
+    this start, or the first later start lies before this end.  No pairs are formed.
+    """
+    live = F.col("detected_at") < F.col("expires_at")
+    ordered = Window.partitionBy("ip").orderBy(F.unix_micros("detected_at"))
+    earlier = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = ordered.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+
+    def meets(other: Column) -> Column:
+        end = F.max(F.when(live & other, F.col("expires_at"))).over(earlier)
+        start = F.min(F.when(live & other, F.col("detected_at"))).over(later)
+        return F.coalesce(end > F.col("detected_at"), F.lit(False)) | F.coalesce(start < F.col("expires_at"), F.lit(False))
+
+    return entries.withColumn("matched", live & F.when(F.col(side), meets(~F.col(side))).otherwise(meets(F.col(side))))
+
+
 def to_entries(flagged: DataFrame, ttl_s: int) -> DataFrame:
     """Registry entries for flagged window rows: latest event time, tick, expiry."""
     return flagged.select(

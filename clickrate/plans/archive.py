@@ -110,7 +110,7 @@ def approx_heavy_hitters_daily(spark: SparkSession, folder: str, share: float =
 def export_events_by_site(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write each enabled site's events as wire lines into its own folder; lines per site.
 
-    One folder per site (``site_id=<n>``) holds exactly that site's lines.
+    One folder per site (``site_id=<n>``) holds exactly that site's lines; a site without any has an empty one.
     The counts are read back from what was written.
     """
     from clickrate.session import job_folder
@@ -123,7 +123,9 @@ def export_events_by_site(spark: SparkSession, folder: str, out_path: str | None
     )
     target = out_path or job_folder(spark, "site-export")
     lines.write.mode("overwrite").partitionBy("site_id").text(target)
-    written = spark.read.text(target).groupBy("site_id").agg(F.count(F.lit(1)).alias("lines_written"))
+    written = spark.read.schema("value string, site_id bigint").text(target).groupBy("site_id").agg(F.count(F.lit(1)).alias("lines_written"))
+    for row in sites.join(written, "site_id", "left_anti").select("site_id").collect():
+        lines.limit(0).select("value").write.text(f"{target}/site_id={row.site_id}")
     return sites.select("site_id", "host").join(written, "site_id", "left").select(
         "site_id", "host", F.coalesce("lines_written", F.lit(0)).cast("bigint").alias("lines_written")
     )
