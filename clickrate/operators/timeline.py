@@ -119,6 +119,9 @@ def advance(state: IpState, rule: Rule, until: int, want_windows: bool = False,
         push(_ceil_tick(state.last_exp, slide_us))
 
     kept = deque(i for i, k in enumerate(state.kept) if k)
+    if want_windows and kept and start is not None:
+        # The last call wrote this window up to ``start``; it goes on from there.
+        push(start + slide_us)
     discarded = set()
     while heap:
         t = heapq.heappop(heap)

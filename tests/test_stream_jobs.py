@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from clickrate.functions.wire import tick_of
 from clickrate.operators import detect, events, stats
 from clickrate.rule import PRODUCTION
 from clickrate.sources.tables import TOPIC_RECORDS_SCHEMA
-from clickrate.stream import detector, sources, windows
+from clickrate.stream import detector, reports, sources, windows
 from clickrate.stream.pipeline import clocked, decoded_stream
-from click_records import as_rows, BASE, DAY, topic_rows
+from click_records import as_rows, BASE, DAY, strict_decode, topic_rows
 
 
 @pytest.fixture(scope="module")
@@ -132,27 +133,49 @@ def test_window_stream_matches_table(spark, topic, tmp_path, last):
     assert as_rows(streamed.collect()) == as_rows(table.select(*stats.STATS_COLUMNS).collect())
 
 
-def test_stream_report_matches_table_report(spark, topic, seeds, tmp_path):
-    root = str(tmp_path)
-    _land(topic, os.path.join(root, "land", "part-0"))
-    sources.write_heartbeat(spark, os.path.join(root, "beats"), "1970-01-01 00:00:00")
-    report_path = os.path.join(root, "report")
-
-    def start():
-        records = sources.read_topic_files(spark, os.path.join(root, "land", "*"))
-        updates = detector.detector_updates(
-            records, PRODUCTION, seeds, sources.read_heartbeats(spark, os.path.join(root, "beats")), report=True
-        )
-        return detector.start_detector(spark, updates, os.path.join(root, "registry"), os.path.join(root, "ckpt"), report_path, seeds)
-
-    start().awaitTermination()
-    sources.write_heartbeat(spark, os.path.join(root, "beats"), "2100-01-01 00:00:00")
+def _status_by_hand(topic, seeds):
+    """The status line of every tick from the records themselves and the table detector's entries."""
+    records = {(r.kafka_partition, r.kafka_offset): r for r in topic.where("topic = 'clicks'").collect()}.values()
+    counts, bad = Counter(), Counter()
+    for r in records:
+        tick = int(r.broker_time.timestamp()) // 10 * 10 + 10
+        counts[tick] += 1
+        bad[tick] += strict_decode(r.value) is None
+    panes = _table_panes(topic)
+    written = [r.d for r in detect.detect_bots(panes, PRODUCTION, seeds).select(F.unix_seconds("detected_at").alias("d")).collect()]
+    listing = detect.monitor_report(panes, PRODUCTION, seeds, k=1_000_000).select(F.unix_seconds("tick").alias("t"), "kind").collect()
+    ips = Counter((r.t, r.kind) for r in listing)
+    return [
+        (t, counts[t], bad[t], written.count(t), ips[t, "top"], ips[t, "listed"])
+        for t in range(min(counts), max(counts) + 601, 10)
+    ]
+
+
+@pytest.mark.parametrize("cuts", [[], [700, 3000]])
+def test_every_tick_is_reported_once_however_records_are_batched(spark, topic, seeds, tmp_path, cuts):
+    """The built records leave quiet ticks behind, and a burst by an IP that is already listed ends them."""
+    root, report = str(tmp_path), str(tmp_path / "report")
+    beats = os.path.join(root, "beats")
+    sources.write_heartbeat(spark, beats, "1970-01-02 00:00:00")
+
+    def run():
+        records = sources.by_partition(sources.read_topic_files(spark, os.path.join(root, "land", "*")), 3)
+        updates = detector.detector_updates(records, PRODUCTION, seeds, sources.read_heartbeats(spark, beats), report=True)
+        detector.start_detector(spark, updates, os.path.join(root, "registry"), os.path.join(root, "ckpt"), report, PRODUCTION, seeds).awaitTermination()
+
+    at = F.unix_seconds("broker_time") - BASE
+    for n, (a, b) in enumerate(zip([-1, *cuts], [*cuts, 10**6])):
+        _land(topic, os.path.join(root, "land", f"part-{n}"), (at > a) & (at <= b))
+        if cuts:
+            # Partitions without traffic hold the clock back unless a heartbeat speaks for them.
+            sources.write_heartbeat(spark, beats, str((DAY + dt.timedelta(seconds=a)).replace(tzinfo=None)))
+        run()
+    sources.write_heartbeat(spark, beats, "2100-01-01 00:00:00")
     for _ in range(2):
-        start().awaitTermination()
-    streamed = spark.read.parquet(report_path).drop("batch_id")
+        run()
+    lines = reports.read_ticks(spark, report)
+    found = lines.select(F.unix_seconds("tick"), "records", "malformed", "new_entries", "active_ips", "listed_ips").collect()
+    assert sorted(map(tuple, found)) == _status_by_hand(topic, seeds)
+    assert lines.where("(active_ips = 0) <> (active_message IS NOT NULL) OR (listed_ips = 0) <> (listed_message IS NOT NULL)").isEmpty()
     table = detect.monitor_report(_table_panes(topic), PRODUCTION, seeds)
-    tops = F.col("kind") == "top"
-    assert as_rows(streamed.where(tops).collect()) == as_rows(table.where(tops).collect())
-    ticks = streamed.select("tick").distinct()
-    listed = table.where(~tops).join(ticks, "tick", "left_semi")
-    assert as_rows(streamed.where(~tops).collect()) == as_rows(listed.collect())
+    assert as_rows(reports.read_ips(spark, report).collect()) == as_rows(table.collect())
