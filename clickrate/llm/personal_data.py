@@ -42,6 +42,8 @@ GENERATORS = {
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|visa|pay|address|host|server|ip)[^\p{L}]*$"
 PHONE_CUES = r"(?i)(?:phone|tel|call|mobile|fax)[^\p{L}]*$"
 CONTEXT = 16
+#: Items summed at once, and characters of a text looked at around a candidate; candidates are shorter.
+BLOCK, STRETCH = 64, 1024
 #: Notations of a candidate.  The unknown one comes first, so that a split that sets loose ones apart leaves it with the strict ones.
 OTHER, STRICT, LOOSE = range(3)
 #: Of equally good splits the first feature's is taken; the notation leads, as the others can only stand in for it.
@@ -56,22 +58,52 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
+def sums_before(numbers: Column) -> Column:
+    """The sum of all items before each one.  Blocks of items are summed first, as a text may have very many."""
+
+    def within(blocks: Column, totals: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, k: _bound(
+            _total(F.slice(totals, F.lit(1), k)), lambda before: F.transform(block, lambda _, i: before + _total(F.slice(block, F.lit(1), i))))))
+
+    cut = lambda ns: F.transform(F.sequence(F.lit(0), F.floor((F.size(ns) - 1) / BLOCK).cast("int")), lambda k: F.slice(ns, k * BLOCK + 1, F.lit(BLOCK)))
+    return _bound(numbers, lambda ns: _bound(cut(ns), lambda blocks: _bound(F.transform(blocks, _total), lambda totals: within(blocks, totals))))
+
+
 def matches(text: Column, pattern: str, kind: int) -> Column:
     """The non-overlapping matches of a pattern with their places in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"), F.lit(1.0).alias("rank"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(values: Column, gaps: Column) -> Column:
+        def span(value: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.length(F.get(gaps, i))
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), F.lit(kind).alias("kind"), value.alias("value"), F.lit(1.0).alias("rank"))
+
+        lengths = F.transform(values, lambda v, i: F.length(v) + F.length(F.get(gaps, i)))
+        return _bound(sums_before(lengths), lambda before: F.transform(values, lambda v, i: span(v, i, before)))
+
+    return _bound(found, lambda values: F.when(
+        F.size(values) > 0, _bound(F.split(text, pattern, -1), lambda gaps: placed(values, gaps))).otherwise(F.array().cast(NO_SPANS)))
+
+
+def overlapping(spans: Column, span: Column) -> Column:
+    """Those of ``spans``, which are in order and apart from each other, that share a character with ``span``."""
+
+    def count(holds) -> Column:
+        """How many spans a condition holds for that holds up to some span only, by halving steps."""
+        return F.aggregate(F.array(*(F.lit(1 << bit) for bit in range(29, -1, -1))), F.lit(0), lambda at, step: F.when(
+            F.coalesce(holds(F.get(spans, at + step - 1)), F.lit(False)), at + step).otherwise(at))
 
-    def placed(values: Column) -> Column:
-        pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans")), place)["spans"]
+    few = F.filter(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+    many = _bound(count(lambda s: s["end"] <= span["start"]), lambda first: F.slice(spans, first + 1, count(lambda s: s["start"] < span["end"]) - first))
+    return F.when(F.size(spans) <= 16, few).otherwise(many)
 
-    return _bound(found, lambda values: F.when(F.size(values) > 0, placed(values)).otherwise(F.array().cast(NO_SPANS)))
+
+def _of_all_kinds(spans: Column, span: Column) -> Column:
+    return F.concat(*(overlapping(F.get(spans, i), span) for i in range(len(KINDS))))
 
 
 def digits(value: Column) -> Column:
@@ -123,12 +155,22 @@ def notation(span: Column, earlier: Column) -> Column:
     return F.coalesce(F.when(span["kind"] == KINDS.index("email"), email).when(span["kind"] == KINDS.index("phone"), phone), F.lit(STRICT))
 
 
-def described(text: Column, span: Column) -> Column:
-    """The format and context features of a candidate, each a small whole number."""
+def described(stretches: Column, span: Column) -> Column:
+    """The format and context features of a candidate, each a small whole number.
+
+    ``stretches`` is the text cut into pieces of equal length, so that a place far into it is found at once.
+    """
+    number = F.floor(span["start"] / STRETCH).cast("int")
+    first = F.greatest(number - 1, F.lit(0))
+    near = F.array_join(F.slice(stretches, first + 1, F.lit(3)), "")
+    return _bound(near, lambda text: _described(text, span, first * STRETCH))
+
+
+def _described(text: Column, span: Column, offset: Column) -> Column:
     value = span["value"]
     check = F.coalesce(*(F.when(span["kind"] == i, valid(span, kind)) for i, kind in enumerate(KINDS)))
-    earlier = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
-    later = F.substring(text, span["end"] + 1, F.lit(2))
+    earlier = F.substring(text, F.greatest(span["start"] - offset + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
+    later = F.substring(text, span["end"] - offset + 1, F.lit(2))
     # A phone number without a country code counts as if it had one of one digit.
     country = ((span["kind"] == KINDS.index("phone")) & ~value.startswith("+")).cast("int")
     return F.struct(
@@ -143,26 +185,30 @@ def described(text: Column, span: Column) -> Column:
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``base``, all strict matches, and ``candidates``, proposals that are no base span, with their features.
+    """Add ``__base``, the strict matches of each kind, and ``__candidates``, the proposals of each kind with features.
 
     ``truth`` of a candidate is 1 if it is a valid strict match, null if it lies in a failed one or is well
     formed in a notation that strict patterns can't match, else 0.
     """
-    none = F.array().cast(NO_SPANS)
+    none = F.array(*(F.array().cast(NO_SPANS) for _ in KINDS))
     hint = F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]")
-    every = F.concat(*(base_spans(F.col("text"), kind) for kind in KINDS))
-    proposed = F.concat(*(matches(F.col("text"), pattern, KINDS.index(kind)) for kind, pattern in GENERATORS.items()))
+    every = F.array(*(base_spans(F.col("text"), kind) for kind in KINDS))
+    proposed = F.array(*(matches(F.col("text"), pattern, KINDS.index(kind)) for kind, pattern in GENERATORS.items()))
+    stretches = F.regexp_extract_all(F.col("text"), F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
 
-    def judged(span: Column) -> Column:
-        over = F.filter(F.col("base"), lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    def truth(span: Column, over: Column) -> Column:
         same = F.exists(over, lambda b: (b["rank"] == 1) & (b["kind"] == span["kind"]) & (b["start"] == span["start"]) & (b["end"] == span["end"]))
-        truth = F.when(same, 1).when(F.exists(over, lambda b: b["rank"] == 1), 0).when(
+        return F.when(same, 1).when(F.exists(over, lambda b: b["rank"] == 1), 0).when(
             F.exists(over, lambda b: (b["rank"] == 0) & ((b["start"] < span["start"]) | (b["end"] > span["end"]))), F.lit(None).cast("int")).otherwise(0)
-        return _bound(described(F.col("text"), span), lambda features: F.struct(
-            span.alias("span"), features.alias("features"), F.when(features["notation"] != OTHER, truth).alias("truth")))
 
-    docs = docs.withColumn("base", F.when(hint, every).otherwise(none))
-    return docs.withColumn("candidates", F.transform(F.when(hint, proposed).otherwise(none), judged))
+    def judged(span: Column, base: Column, pieces: Column) -> Column:
+        return _bound(described(pieces, span), lambda features: F.struct(
+            span.alias("span"), features.alias("features"),
+            F.when(features["notation"] != OTHER, _bound(_of_all_kinds(base, span), lambda over: truth(span, over))).alias("truth")))
+
+    candidates = _bound(F.struct(F.col("__base").alias("base"), stretches.alias("pieces")), lambda known: F.transform(
+        F.when(hint, proposed).otherwise(none), lambda spans: F.transform(spans, lambda span: judged(span, known["base"], known["pieces"]))))
+    return docs.withColumn("__base", F.when(hint, every).otherwise(none)).withColumn("__candidates", candidates)
 
 
 @dataclass
@@ -171,7 +217,11 @@ class BoostedTrees:
 
     prior: float = 0.0
     trees: list[tuple] = field(default_factory=list)
-    threshold: float = 0.0
+    #: The least score that is accepted, by kind.  Kinds without any known candidate accept all.
+    thresholds: dict[int, float] = field(default_factory=dict)
+
+    def accepts(self, kind: Column, score: Column) -> Column:
+        return score >= F.get(F.array(*(F.lit(self.thresholds.get(i, -math.inf)) for i in range(len(KINDS)))), kind)
 
     @staticmethod
     def _value(tree, features):
@@ -213,10 +263,9 @@ def _tree(cells: list[tuple[dict, float, float]], depth: int):
 
 
 def boost(cells: list[tuple[dict[str, int], int, int]], rounds: int = 20) -> BoostedTrees:
-    """Fit on cells ``(features, positives, total)`` and set the threshold.
+    """Fit on cells ``(features, positives, total)`` and set a threshold for each kind.
 
-    The threshold is the lowest score such that candidates of every score from there on are right often enough.
-    Without any known candidate all are accepted.
+    It is the lowest score such that the kind's candidates of every score from there on are right often enough.
     """
     positives, total = sum(c[1] for c in cells), sum(c[2] for c in cells)
     model = BoostedTrees(math.log((positives + 1) / (total - positives + 1)))
@@ -226,21 +275,22 @@ def boost(cells: list[tuple[dict[str, int], int, int]], rounds: int = 20) -> Boo
             p = 1 / (1 + math.exp(-model.score(features)))
             slopes.append((features, right - n * p, n * p * (1 - p)))
         model.trees.append(_tree(slopes, 2))
-    model.threshold = -math.inf if not total else math.inf
-    by_score: dict[float, list[int]] = {}
+    by_score: dict[tuple[int, float], list[int]] = {}
     for features, right, n in cells:
-        known = by_score.setdefault(round(model.score(features), 6), [0, 0])
+        known = by_score.setdefault((features["kind"], round(model.score(features), 6)), [0, 0])
         known[0], known[1] = known[0] + right, known[1] + n
-    for score, (right, n) in sorted(by_score.items(), reverse=True):
-        if right < PRECISION * n:
-            break
-        model.threshold = score - 1e-5
+    for kind in {kind for kind, _ in by_score}:
+        model.thresholds[kind] = math.inf
+        for (_, score), (right, n) in sorted((item for item in by_score.items() if item[0][0] == kind), reverse=True):
+            if right < PRECISION * n:
+                break
+            model.thresholds[kind] = score - 1e-5
     return model
 
 
 def fit(docs: DataFrame) -> BoostedTrees:
     """Fit on the candidates of all documents, counted by their features (a few hundred cells at most)."""
-    known = with_spans(docs).select(F.explode("candidates").alias("c")).where("c.truth IS NOT NULL")
+    known = with_spans(docs).select(F.explode(F.flatten("__candidates")).alias("c")).where("c.truth IS NOT NULL")
     cells = known.groupBy(*(F.col(f"c.features.{name}").alias(name) for name in FEATURES)).agg(
         F.sum("c.truth").alias("right"), F.count(F.lit(1)).alias("n"))
     return boost([({name: row[name] for name in FEATURES}, row["right"], row["n"]) for row in cells.collect()])
@@ -251,20 +301,26 @@ def find(docs: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
 
     Both hold ``start, end, kind, value, rank`` in order of start and kind; places are in code points, the
     end exclusive.  An accepted candidate is left out if it overlaps a base span or a better candidate.
-    Null and empty texts have no spans.
+    Null and empty texts have no spans.  Columns named ``base`` or ``spans`` are replaced.
     """
     prepare(docs.sparkSession)
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.drop("base", "spans").withColumn("text", F.coalesce("text", F.lit("")))
     model = model or fit(docs)
     ordered = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"], s["value"], s["rank"])))
-    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     better = lambda a, b: F.struct(a["rank"], a["end"] - a["start"], -a["start"], -a["kind"]) > F.struct(b["rank"], b["end"] - b["start"], -b["start"], -b["kind"])
-    found = with_spans(docs).withColumn("base", F.filter("base", lambda b: b["rank"] == 1))
-    scored = F.transform("candidates", lambda c: c["span"].withField("rank", model.column(c["features"])))
-    found = found.withColumn("candidates", F.filter(
-        scored, lambda c: (c["rank"] >= model.threshold) & ~F.exists(F.col("base"), lambda b: overlap(b, c))))
-    extra = F.filter("candidates", lambda c: ~F.exists(F.col("candidates"), lambda d: overlap(c, d) & better(d, c)))
-    return found.withColumn("spans", ordered(F.concat("base", extra))).withColumn("base", ordered(F.col("base"))).drop("candidates")
+    valid_ones = F.transform("__base", lambda spans: F.filter(spans, lambda b: b["rank"] == 1))
+    scored = F.transform("__candidates", lambda cs: F.transform(cs, lambda c: c["span"].withField("rank", model.column(c["features"]))))
+
+    def accepted(base: Column) -> Column:
+        return F.transform(scored, lambda cs: F.filter(cs, lambda c: model.accepts(c["kind"], c["rank"]) & (F.size(_of_all_kinds(base, c)) == 0)))
+
+    def best(candidates: Column) -> Column:
+        return F.filter(F.flatten(candidates), lambda c: ~F.exists(_of_all_kinds(candidates, c), lambda d: better(d, c)))
+
+    found = _bound(valid_ones, lambda base: F.struct(F.flatten(base).alias("base"), _bound(accepted(base), best).alias("extra")))
+    found = with_spans(docs).withColumn("__found", found)
+    return found.withColumn("base", ordered(F.col("__found.base"))).withColumn(
+        "spans", ordered(F.concat("__found.base", "__found.extra"))).drop("__base", "__candidates", "__found")
 
 
 def as_text(spans: Column) -> Column:

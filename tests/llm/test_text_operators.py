@@ -104,6 +104,40 @@ def test_personal_data_in_notations_without_a_strict_match(spark):
     assert [rows[i] for i in range(len(texts))] == [[value] for value in hidden] + [["5551234567"], [], []]
 
 
+def test_base_spans_equal_plain_patterns(spark):
+    # Made up: random strings of what the patterns look for, and a long log with very many addresses.
+    draw = random.Random(3)
+    pieces = ["a.b@c.example", "@", ".", "192.0.2.", "7", "300", " ", "-", "+1 ", "(212) ", "555-0100", "4111111111111111", "é😀", "x", "\n"]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(60))) for _ in range(300)]
+    texts += ["".join(f"é 192.0.2.{i % 300} or a{i}@mail.example.com\n" for i in range(50_000)), "", None]
+    df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id int, text string, candidates string").repartition(4)
+    strict = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, value):
+        numbers = [int(c) for c in value if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            return 14 <= len(numbers) <= 19 and sum(n if i % 2 == 0 else sum(divmod(2 * n, 10)) for i, n in enumerate(numbers[::-1])) % 10 == 0
+        return kind == "email" or 10 <= len(numbers) <= 15
+
+    rows = personal_data.find(df).select("doc_id", "candidates", personal_data.as_text(F.col("base")).alias("base"), F.size("spans").alias("n")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        found = [(m.start(), k, m.end()) for k, kind in enumerate(strict) for m in re.finditer(strict[kind], texts[row.doc_id] or "") if valid(kind, m.group())]
+        assert row.base == ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in sorted(found))
+        assert row.n >= len(found) and row.candidates == "kept"
+
+
+def test_wrong_candidates_of_one_kind_do_not_refuse_another(spark):
+    # Made up: a reserved phone number, and an address that can't exist.
+    df = spark.createDataFrame([(1, "write (555) 123-4567 or not"), (2, "host 999.1.1.1 is down")], "doc_id int, text string")
+    assert {r.doc_id: [s.value for s in r.spans] for r in personal_data.find(df).collect()} == {1: ["(555) 123-4567"], 2: []}
+
+
 @pytest.mark.parametrize("label, operator, fold, folds", [("toxic", toxicity, 2, 4), ("quality", quality, 0, 5)])
 def test_classifiers_on_held_out_labels(spark, data_dir, label, operator, fold, folds):
     folder = os.path.join(data_dir, "sf0.1")
