@@ -66,6 +66,16 @@ def test_one_row_stays_of_each_text(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(2, "same", "b"), (4, "", None), (None, "other", "d")], key=repr)
 
 
+def test_snapshots_numbered_from_another_start_are_dropped(spark):
+    # Made-up chat turns; the chats without turn numbers are ordered by role and text.
+    rows = [("long", i, "user", f"t{i}") for i in range(400)] + [("snapshot", i + 1, "user", f"t{i}") for i in range(300)]
+    rows += [(None, None, "user", f"u{i:04d}") for i in range(600)] + [("start", i * 7, "user", f"u{i:04d}") for i in range(260)]
+    turns = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string").withColumn("place", F.lit("other"))
+    found = chat_format.format_chats(turns, "{role}:{text};").collect()
+    texts = {key: "".join(r.text for r in sorted(found, key=lambda r: r.part) if r.conv_id == key) for key in {r.conv_id for r in found}}
+    assert texts == {"long": "".join(f"user:t{i};" for i in range(400)), None: "".join(f"user:u{i:04d};" for i in range(600))}
+
+
 def test_only_maximal_chats_are_rendered(spark):
     # Made-up chat turns: snapshots of one chat, an equal copy, a branch, and a very long chat with its prefix.
     chats = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hi", "you"],
