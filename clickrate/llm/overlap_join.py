@@ -6,8 +6,8 @@ them with every partner.  The search looks for sets that stand in at least ``t``
 1. Prefixes.  In one fixed order of all shingles, partners must share several of their first ones.  Texts whose
    first shingles hardly occur elsewhere are done.  Of the others, all shingles are counted: most of them must
    occur elsewhere.
-2. Neighbourhoods.  What is left is grouped by shared first shingles.  A neighbourhood fits in one task, or is
-   dealt into blocks of bounded size.
+2. Neighbourhoods.  What is left is grouped by shared shingles once more, now with the rarest ones first.  A
+   neighbourhood fits in one task, or is dealt into blocks of bounded size.
 3. DivideSkip.  The short lists of a set are merged by a heap that skips ids which can't reach the count any
    more; the few long ones are only probed for what the merge found.
 
@@ -248,9 +248,22 @@ def open_sets(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFra
     return full.join(kept, "node", "left_semi")
 
 
+def rare_first(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """``node, shingle``: the rarest shingles of each set, of which it shares at least one with every partner.
+
+    Taking rare shingles keeps apart what only has a common passage.  A shingle of one set alone can't be shared,
+    so it is left out, and the set may miss that many fewer of the others.
+    """
+    postings = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    counts = write_table(spark, postings.groupBy("shingle").count().where("count > 1"), "overlap-counts")
+    shared = postings.join(counts, "shingle").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("count", "shingle"))).alias("shared"))
+    length = F.greatest(F.size("shared") - least_overlap(F.col("n")) + 1, F.lit(0)).cast("int")
+    return write_table(spark, shared.select("node", F.explode(F.slice("shared", F.lit(1), length)["shingle"]).alias("shingle")), "overlap-first")
+
+
 def set_links(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """Links ``a, b`` that join all sets which any chain of similar sets joins."""
-    first = sets.select("node", F.explode(F.slice("shingles", 1, (F.col("n") - least_overlap(F.col("n")) + 1).cast("int"))).alias("shingle"))
+    first = rare_first(spark, sets)
     near = first.join(shared_shingles(first, "node"), "shingle").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     near = write_table(spark, near, "overlap-neighbours")
     if near.isEmpty():
