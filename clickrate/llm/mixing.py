@@ -131,14 +131,22 @@ def mixed(
     return rated.withColumn("copies", _copies(F.col("rate")))
 
 
-def repeat(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0) -> DataFrame:
+def repeat(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, least: float = 0.0,
+    tokens: str = "tokens",
+) -> DataFrame:
     """``docs`` with every row as often as the mix asks for.
 
-    ``docs`` holds the number of ``tokens`` of each text and is read twice, so it should be a written table.
+    The column named ``tokens`` holds the number of tokens of each text; it is returned as a double.  Other
+    columns may have any name and keep their values.  ``docs`` is read twice, so it should be a written table.
     """
     spark = prepare(docs.sparkSession)
-    scored = with_posteriors(docs, labelled, list(targets))
+    # Columns with names that the fit uses itself get others meanwhile.
+    taken = ("tokens", "posterior", "copies")
+    names = {name: "tokens" if name == tokens else f"__own_{name}" if name.lower() in taken else name for name in docs.columns}
+    scored = with_posteriors(docs.toDF(*names.values()), labelled, list(targets))
     weighted = write_table(spark, scored.select("tokens", "posterior"), "posteriors")
     rate = fit_rates(weighted, targets, total, least)
     rated = scored.withColumn("copies", _copies(rate))
-    return rated.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    repeated = rated.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select(*(F.col(inner).alias(name) for name, inner in names.items()))

@@ -236,23 +236,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     be reached over links of at least 75 percent similarity.  Null and empty texts are linked with nothing.
     Rows that repeat the smallest id are all marked as kept.
     """
+    return _grouped(docs.select("doc_id", "text"))
+
+
+def _grouped(docs: DataFrame, *carried: Column) -> DataFrame:
+    """The rows of ``near_duplicates`` with the columns ``carried`` along."""
     spark = prepare(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = docs.select("doc_id", F.pandas_udf(_features, FEATURES)(F.coalesce("text", F.lit(""))).alias("f")).select("doc_id", "f.*")
+    own = docs.select("doc_id", *carried).columns
+    found = docs.select("doc_id", *carried, F.pandas_udf(_features, FEATURES)(F.coalesce("text", F.lit(""))).alias("f")).select(*own, "f.*")
     found = write_table(spark, found, "minhash")
     labels = set_components(spark, docs, found)
     keyed = found.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     keyed = keyed.join(labels, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key"))
     least = keyed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = write_table(spark, keyed.join(least, "component").select("set_key", "component_id"), "component-ids")
-    rows = found.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
+    rows = found.select(*own, "n_shingles", "set_key").join(named, "set_key", "left")
     component_id = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn(
+    return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), *own[1:]).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, its columns unchanged."""
-    marked = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = write_table(docs.sparkSession, marked, "kept-ids")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """``docs`` with one document of each group of near-duplicates, its columns unchanged.
+
+    Where ids repeat or are null, a row is known by its id and text: a dropped text stays away even if another
+    text with its id is kept.
+    """
+    def digest(text: Column) -> Column:
+        return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+    marked = _grouped(docs.select("doc_id", "text"), digest(F.col("text")).alias("digest")).where("kept")
+    kept = write_table(docs.sparkSession, marked.select(F.col("doc_id").alias("kept_id"), "digest").distinct(), "kept-ids")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest(docs["text"]) == kept["digest"]), "left_semi")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickrate.llm import chat_format, exact_dedup, jobs, near_dedup
+from clickrate.llm import chat_format, exact_dedup, jobs, mixing, near_dedup
 
 
 def _near(documents):
@@ -88,6 +88,25 @@ def test_only_maximal_chats_are_rendered(spark):
     assert chat_format.format_chats(turns.limit(0)).count() == 0
 
 
+def test_dropped_texts_do_not_return_with_repeated_ids(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words), "a"), (2, " ".join(words[:-2]), "b"), (2, "quite another text of its own", "c"),
+            (None, " ".join(words[1:]), "d"), (None, "a text without an id and without copies", "e"), (3, None, "f"), (4, "", "g")]
+    df = spark.createDataFrame(rows, "doc_id int, text string, digest string")
+    kept = near_dedup.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(r.digest for r in kept.collect()) == ["a", "c", "e", "f", "g"]
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, f"{'the house' if i % 2 else 'das Haus'} {i}", "en" if i % 2 else "de", 10, "own", i, f"p{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, counted int, tokens string, copies int, Posterior string")
+    mix = mixing.repeat(docs, mixing.labelled_sample(docs, "lang"), {"en": 0.75, "de": 0.25}, least=1.0, tokens="counted")
+    assert mix.columns == docs.columns
+    found = [tuple(r) for r in mix.collect()]
+    assert set(found) == set(rows) and sum(r[2] == "en" for r in found) > 2 * sum(r[2] == "de" for r in found)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pipeline(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
