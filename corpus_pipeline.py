@@ -35,9 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the wanted language shares of all tokens ask for, at least once."""
-    counted = token_counts.count_tokens(docs, vocabulary_path(TOKENIZER_FILE), n_tokens="tokens")
+    counted = token_counts.count_tokens(docs, vocabulary_path(TOKENIZER_FILE), n_tokens="__tokens")
     counted = write_table(spark, counted, "token-counts")
-    return mixing.repeat(counted, mixing.labelled_sample(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0).drop("tokens")
+    return mixing.repeat(counted, mixing.labelled_sample(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0, tokens="__tokens").drop("__tokens")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
