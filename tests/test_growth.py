@@ -18,3 +18,10 @@ def test_windows_are_merged_before_they_are_repeated(spark, capsys):
     windows.explain()
     assert "HashAggregate" not in capsys.readouterr().out
     assert sorted(r.event_count for r in windows.collect()) == [2] * 2 + [3] * 2 + [5] * 58
+
+
+def test_only_rows_near_the_top_are_sorted(spark, capsys):
+    top = stats.top_by_count(_panes(spark, [(f"10.0.0.{i}", 0, i // 2) for i in range(200)]), "tick", 3)
+    top.explain()
+    assert "_bound" in capsys.readouterr().out
+    assert sorted((r["rank"], r.ip) for r in top.collect()) == [(1, "10.0.0.198"), (2, "10.0.0.199"), (3, "10.0.0.196")]
