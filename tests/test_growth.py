@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from clickrate.operators import stats
+from pyspark.sql import functions as F
+
+from clickrate.operators import detect, stats
 from clickrate.rule import PRODUCTION
 
 START = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
@@ -13,6 +15,13 @@ def _panes(spark, rows):
     return spark.createDataFrame([(ip, START + dt.timedelta(seconds=s), n, START, START) for ip, s, n in rows], PANES)
 
 
+def test_rows_carry_only_listings_near_their_tick(spark):
+    listings = [("a", START + dt.timedelta(hours=h), START + dt.timedelta(hours=h, seconds=600)) for h in range(200)] * 2
+    seeds = spark.createDataFrame(listings, "ip string, detected_at timestamp, expires_at timestamp")
+    rows = _panes(spark, [("a", h * 3600 - 300, 1) for h in range(1, 100)]).select("ip", F.unix_micros("tick").alias("tick_us"))
+    assert {len(r.seeds) for r in detect.with_listings(rows, seeds, PRODUCTION).collect()} == {1}
+
+
 def test_windows_are_merged_before_they_are_repeated(spark, capsys):
     windows = stats.window_stats(_panes(spark, [("a", 0, 2), ("a", 20, 3)]), PRODUCTION)
     windows.explain()
