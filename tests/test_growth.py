@@ -34,3 +34,16 @@ def test_only_rows_near_the_top_are_sorted(spark, capsys):
     top.explain()
     assert "_bound" in capsys.readouterr().out
     assert sorted((r["rank"], r.ip) for r in top.collect()) == [(1, "10.0.0.198"), (2, "10.0.0.199"), (3, "10.0.0.196")]
+
+
+def _timed_panes(spark, rows):
+    columns = "ip string, _tick bigint, event_count bigint, _first bigint, _last bigint"
+    return spark.createDataFrame(rows, columns).select(
+        "ip", F.timestamp_seconds("_tick").alias("tick"), "event_count", F.timestamp_seconds("_first").alias("first_seen"), F.timestamp_seconds("_last").alias("last_seen"))
+
+
+def test_an_entry_tells_what_was_sent_at_its_tick(spark):
+    # Made-up panes: an old event keeps the first address from being flagged until it leaves the window.
+    panes = _timed_panes(spark, [("10.0.0.1", 10, 1, 0, 0), ("10.0.0.1", 20, 1200, 500, 500), ("10.0.0.2", 20, 1300, 500, 500)])
+    found = detect.run_timelines(panes, PRODUCTION).where("kind = 'entry'").select("ip", "tick_us", "event_count").collect()
+    assert sorted(map(tuple, found)) == [("10.0.0.1", 610_000_000, None), ("10.0.0.2", 20_000_000, 1300)]
