@@ -36,6 +36,17 @@ def test_only_rows_near_the_top_are_sorted(spark, capsys):
     assert sorted((r["rank"], r.ip) for r in top.collect()) == [(1, "10.0.0.198"), (2, "10.0.0.199"), (3, "10.0.0.196")]
 
 
+def test_tasks_stay_small_however_few_partitions_are_asked_for(spark):
+    # Made-up addresses, which hardly compress.
+    events = spark.range(2_000_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("ip"), F.timestamp_seconds(F.lit(0)).alias("tick"), F.timestamp_seconds("id").alias("event_time"),
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"))
+    panes = stats.pane_stats(events, ["kafka_partition", "kafka_offset"])
+    rows = panes.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in rows) == 2_000_000
+
+
 def _timed_panes(spark, rows):
     columns = "ip string, _tick bigint, event_count bigint, _first bigint, _last bigint"
     return spark.createDataFrame(rows, columns).select(
