@@ -58,3 +58,11 @@ def test_an_entry_tells_what_was_sent_at_its_tick(spark):
     panes = _timed_panes(spark, [("10.0.0.1", 10, 1, 0, 0), ("10.0.0.1", 20, 1200, 500, 500), ("10.0.0.2", 20, 1300, 500, 500)])
     found = detect.run_timelines(panes, PRODUCTION).where("kind = 'entry'").select("ip", "tick_us", "event_count").collect()
     assert sorted(map(tuple, found)) == [("10.0.0.1", 610_000_000, None), ("10.0.0.2", 20_000_000, 1300)]
+
+
+def test_near_misses_read_the_windows_once(spark):
+    # Made-up windows: near the limit, near it and flagged later, far from it.
+    windows = _timed_panes(spark, [("10.0.0.1", 20, 1000, 0, 65), ("10.0.0.1", 10, 1000, 0, 65), ("10.0.0.2", 10, 1000, 0, 65), ("10.0.0.2", 20, 1000, 0, 9), ("10.0.0.3", 10, 1000, 0, 600)])
+    near = stats.near_misses(windows, PRODUCTION)
+    assert [(r.ip, r.best_tick.timestamp()) for r in near.collect()] == [("10.0.0.1", 10)]
+    assert "Join" not in near._jdf.queryExecution().optimizedPlan().toString()
