@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from clickrate.operators import detect, stats
 from clickrate.rule import PRODUCTION
+from clickrate.sources.tables import BOT_REGISTRY_SCHEMA
+from clickrate.stream import reports
 
 START = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 PANES = "ip string, tick timestamp, event_count bigint, first_seen timestamp, last_seen timestamp"
@@ -66,3 +68,14 @@ def test_near_misses_read_the_windows_once(spark):
     near = stats.near_misses(windows, PRODUCTION)
     assert [(r.ip, r.best_tick.timestamp()) for r in near.collect()] == [("10.0.0.1", 10)]
     assert "Join" not in near._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_report_spreads_windows_over_their_ticks_itself(spark, tmp_path):
+    # What a micro-batch keeps is one row for each change of a window, not one for each tick.
+    second = 1_000_000
+    rows = [("window", "10.0.0.1", 10 * second, 3, 0, 0, 610 * second, None), ("intake", None, 10 * second, 3, None, None, None, 0), ("clock", None, 10_000 * second, None, None, None, None, None)]
+    updates = spark.createDataFrame(rows, "kind string, ip string, tick_us bigint, event_count bigint, first_us bigint, last_us bigint, expires_us bigint, malformed bigint")
+    registry = spark.createDataFrame([], BOT_REGISTRY_SCHEMA)
+    reports.write_reports(spark, updates, registry, None, str(tmp_path), 0, PRODUCTION)
+    assert reports.read_ips(spark, str(tmp_path)).where("kind = 'top'").count() == 60
+    assert reports.read_ticks(spark, str(tmp_path)).where("active_ips = 1").count() == 60
