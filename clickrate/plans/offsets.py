@@ -79,13 +79,12 @@ def consumer_lag_hourly(spark: SparkSession, folder: str, bucket: int = OFFSET_B
     commits = _commits(spark, folder)
     pairs = commits.select("group_id", "kafka_partition").distinct()
     grid = pairs.select("*", F.explode(topic_day_hours(spark, folder)).alias("hour"))
-    before = grid.join(
-        commits.select("group_id", "kafka_partition", "commit_time", "committed_offset"),
-        ["group_id", "kafka_partition"],
-        "left",
-    )
-    positions = before.groupBy("group_id", "kafka_partition", "hour").agg(
-        F.max(F.when(F.col("commit_time") < F.col("hour"), F.struct("commit_time", "committed_offset"))).alias("c")
+    # The latest commit of each hour first, so that only these are compared with the hours after them.
+    first_hour = F.date_trunc("hour", "commit_time") + F.expr("interval 1 hour")
+    hourly = commits.groupBy("group_id", "kafka_partition", first_hour.alias("_from")).agg(
+        F.max(F.struct("commit_time", "committed_offset")).alias("c"))
+    positions = grid.join(hourly, ["group_id", "kafka_partition"], "left").groupBy("group_id", "kafka_partition", "hour").agg(
+        F.max(F.when(F.col("_from") <= F.col("hour"), F.col("c"))).alias("c")
     ).select("group_id", "kafka_partition", "hour", F.col("c.committed_offset").alias("position"))
     positions = positions.withColumn("pos_bucket", F.floor(F.col("position") / bucket))
 

@@ -16,7 +16,8 @@ LINE_ID = ["file_name", "line_no"]
 
 
 def spool_lines_once(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.drop_copies(tables.spool_lines(spark, folder), LINE_ID)
+    lines = tables.spool_lines(spark, folder)
+    return ev.drop_copies(lines, LINE_ID, lines)
 
 
 def decode_spool_lines(lines: DataFrame) -> DataFrame:

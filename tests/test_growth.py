@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickrate.operators import detect, stats
+from clickrate.operators import detect, events, stats
+from clickrate.plans import offsets
 from clickrate.rule import PRODUCTION
-from clickrate.sources.tables import BOT_REGISTRY_SCHEMA
+from clickrate.sources.tables import BOT_REGISTRY_SCHEMA, OFFSET_COMMITS_SCHEMA, TOPIC_RECORDS_SCHEMA
 from clickrate.stream import reports
 
 START = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
@@ -40,10 +41,10 @@ def test_only_rows_near_the_top_are_sorted(spark, capsys):
 
 def test_tasks_stay_small_however_few_partitions_are_asked_for(spark):
     # Made-up addresses, which hardly compress.
-    events = spark.range(2_000_000).select(
+    sent = spark.range(2_000_000).select(
         F.sha2(F.col("id").cast("string"), 256).alias("ip"), F.timestamp_seconds(F.lit(0)).alias("tick"), F.timestamp_seconds("id").alias("event_time"),
         F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"))
-    panes = stats.pane_stats(events, ["kafka_partition", "kafka_offset"])
+    panes = stats.pane_stats(sent, ["kafka_partition", "kafka_offset"])
     rows = panes.groupBy(F.spark_partition_id()).count().collect()
     assert len(rows) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(r["count"] for r in rows) == 2_000_000
@@ -79,3 +80,24 @@ def test_a_report_spreads_windows_over_their_ticks_itself(spark, tmp_path):
     reports.write_reports(spark, updates, registry, None, str(tmp_path), 0, PRODUCTION)
     assert reports.read_ips(spark, str(tmp_path)).where("kind = 'top'").count() == 60
     assert reports.read_ticks(spark, str(tmp_path)).where("active_ips = 1").count() == 60
+
+
+def test_copies_are_removed_in_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).select((F.col("id") % 1000).alias("id"))
+    once = events.drop_copies(rows, ["id"], rows)
+    assert once.count() == 1000
+    assert max(r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
+def test_positions_come_from_the_latest_commit_of_each_hour(spark, tmp_path, capsys):
+    # Made-up commits: two at the same time, and one at the very end of an hour, which counts from the next on.
+    at = [START + dt.timedelta(minutes=m) for m in (10, 20, 20, 60)]
+    commits = [("g", "clicks", 0, offset, time) for offset, time in zip((1, 5, 4, 2), at)]
+    spark.createDataFrame(commits, OFFSET_COMMITS_SCHEMA).write.parquet(f"{tmp_path}/offset_commits.parquet")
+    records = [(i, "clicks", 0, None, None, START) for i in range(8)]
+    spark.createDataFrame(records, TOPIC_RECORDS_SCHEMA).write.parquet(f"{tmp_path}/topic_records.parquet")
+    lag = offsets.consumer_lag_hourly(spark, str(tmp_path))
+    lag.explain()
+    assert "_from" in capsys.readouterr().out
+    assert [(r.position, r.lag) for r in lag.orderBy("hour").collect()] == [(5, 3)] + [(2, 6)] * 23
