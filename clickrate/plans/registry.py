@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrate.operators import registry as rg
+from clickrate.operators import stats as st
+from clickrate.operators.detect import with_listings
 from clickrate.plans import topic as tp
 from clickrate.rule import PRODUCTION, Rule
 from clickrate.sources import tables
@@ -67,9 +69,21 @@ def drop_listed_events(spark: SparkSession, folder: str, rule: Rule = PRODUCTION
     return rg.drop_listed(events, _registry(spark, folder), "tick")
 
 
-def drop_listed_stats(spark: SparkSession, folder: str) -> DataFrame:
-    windows = tp.topic_windows(spark, folder).select("ip", "tick", "event_count", "first_seen", "last_seen")
-    return rg.drop_listed(windows, _registry(spark, folder), "tick")
+def drop_listed_stats(spark: SparkSession, folder: str, rule: Rule = PRODUCTION) -> DataFrame:
+    """Window statistics without the ticks inside a registry entry of the IP.
+
+    The panes are joined to the registry, not the windows, which have up to sixty times as many rows.
+    """
+    slide_us = rule.slide_s * 1_000_000
+
+    def next_tick(time: Column) -> Column:
+        return F.timestamp_micros(time - F.pmod(time, F.lit(slide_us)) + slide_us)
+
+    # An entry suppresses from the first tick after its detection to the last one before its end.
+    entries = _registry(spark, folder).select(
+        "ip", next_tick(F.unix_micros("detected_at")).alias("detected_at"), next_tick(F.unix_micros("expires_at") - 1).alias("expires_at"))
+    panes = tp.topic_panes(spark, folder, rule).withColumn("tick_us", F.unix_micros("tick"))
+    return st.window_stats(with_listings(panes, entries, rule), rule, listed=True)
 
 
 def blocked_share_by_site(spark: SparkSession, folder: str) -> DataFrame:
