@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from clickrate import session
 from clickrate.operators import detect, events, stats
-from clickrate.plans import offsets
+from clickrate.plans import offsets, registry
 from clickrate.rule import PRODUCTION
 from clickrate.sources.tables import BOT_REGISTRY_SCHEMA, OFFSET_COMMITS_SCHEMA, TOPIC_RECORDS_SCHEMA
 from clickrate.stream import reports
@@ -101,3 +103,48 @@ def test_positions_come_from_the_latest_commit_of_each_hour(spark, tmp_path, cap
     lag.explain()
     assert "_from" in capsys.readouterr().out
     assert [(r.position, r.lag) for r in lag.orderBy("hour").collect()] == [(5, 3)] + [(2, 6)] * 23
+
+
+def test_a_long_timeline_is_not_held_whole():
+    # Made-up panes: one address sends at every tick for a day, fast enough to be listed again and again.
+    second, n = 1_000_000, 8640
+    ticks = [10 * second * i for i in range(1, n + 1)]
+    frame = pd.DataFrame({"ip": "10.0.0.1", "tick_us": ticks, "event_count": 200, "first_us": [t - second for t in ticks], "last_us": ticks, "seeds": None})
+    frame.at[5000, "seeds"] = [[ticks[5000] + 1, ticks[5100]]]
+    read = []
+
+    def parts():
+        for start in range(0, n, 500):
+            read.append(start)
+            yield frame[start : start + 500]
+
+    settled = detect.run_frames(parts(), PRODUCTION, want_windows=True, want_suppressed=True)
+    first = next(settled)
+    assert len(first) and read == [0]
+    pieces = pd.concat([first, *settled])
+    whole = pd.concat(detect.run_frames([frame], PRODUCTION, want_windows=True, want_suppressed=True))
+    for kind in ("entry", "suppressed"):
+        assert pieces[pieces.kind == kind].values.tolist() == whole[whole.kind == kind].values.tolist() != []
+
+    def each_tick(rows):
+        windows = rows[rows.kind == "window"]
+        return [(t, w.event_count, w.first_us, w.last_us, w.flagged) for w in windows.itertuples() for t in range(w.tick_us, w.expires_us, 10 * second)]
+
+    assert each_tick(pieces) == each_tick(whole) != []
+
+
+def test_listings_are_joined_before_windows_are_repeated(spark, tmp_path):
+    # Made-up clicks: the address is listed from exactly one tick to another; the first of them is still reported.
+    line = '{"type":"click","ip":"10.0.0.1","unix_time":"1","url":"www.example.test"}'
+    spark.createDataFrame([(0, "clicks", 0, None, line, START)], TOPIC_RECORDS_SCHEMA).write.parquet(f"{tmp_path}/topic_records.parquet")
+    entries = [("10.0.0.1", START, START + dt.timedelta(seconds=a), START + dt.timedelta(seconds=b), 0) for a, b in ((20, 40), (40, 60), (70, 71))]
+    spark.createDataFrame(entries, BOT_REGISTRY_SCHEMA).write.parquet(f"{tmp_path}/bot_registry.parquet")
+    kept = registry.drop_listed_stats(spark, str(tmp_path))
+    assert sorted((r.tick - START.replace(tzinfo=None)).total_seconds() for r in kept.collect()) == [10, 20, 40, *range(60, 610, 10)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("_step") < plan.index("Join")
+
+
+def test_state_stores_reserve_no_disk_space(spark):
+    session.prepare(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
