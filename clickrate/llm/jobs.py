@@ -22,9 +22,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Wanted shares of the languages in the mix.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
-#: Documents whose tokens are counted exactly, to estimate those of all others.
-COUNTED_ROWS = 2_000
-
 
 def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -99,9 +96,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a mix of languages with the wanted shares of tokens; none is left out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    sample = [(row["text"], row["domain"]) for row in mixing.labelled_sample(docs, "lang", rows=COUNTED_ROWS).collect()]
-    tokens = token_counts.estimated_tokens(sample, list(LANGUAGE_WEIGHTS), vocabulary_path(TOKENIZER_FILE))
-    return mixing.mixed(docs, mixing.labelled_sample(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0, tokens=tokens)
+    counted = token_counts.count_tokens(docs, vocabulary_path(TOKENIZER_FILE), n_tokens="tokens")
+    return mixing.mixed(counted, mixing.labelled(docs, "lang"), LANGUAGE_WEIGHTS, least=1.0)
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

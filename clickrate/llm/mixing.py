@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickrate.session import prepare
 from clickrate.sources.store import write_table
 
-#: Rows the classifier is fitted on.
+#: Rows of a sample to fit the classifier on.
 SAMPLE_ROWS = 6_000
 WORD_BUCKETS = 4096
 ROUNDS = 60
@@ -30,6 +30,11 @@ ROUNDS = 60
 TOLERANCE = 1e-4
 
 
+def labelled(docs: DataFrame, domain: str) -> DataFrame:
+    """``text, domain`` of all documents with a known domain."""
+    return docs.where(F.col(domain).isNotNull()).select("text", F.col(domain).alias("domain"))
+
+
 def labelled_sample(docs: DataFrame, domain: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``text, domain`` of at most ``rows`` documents with a known domain, drawn by a hash of the id."""
     drawn = docs.where(F.col(domain).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id").distinct()

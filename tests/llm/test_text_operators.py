@@ -184,8 +184,7 @@ def test_mix_meets_targets_in_tokens_of_the_vocabulary(spark, data_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     counted = token_counts.count_tokens(docs, jobs.vocabulary_path(jobs.TOKENIZER_FILE), n_tokens="tokens")
     exact = mixing.mixed(counted, mixing.labelled_sample(docs, "lang"), jobs.LANGUAGE_WEIGHTS, least=1.0)
-    # With estimated counts, the shares are off by what the estimate is off.
-    for mix, error in ((exact, 0.001), (jobs.mixed_documents(spark, folder), 0.003)):
+    for mix, error in ((exact, 0.001), (jobs.mixed_documents(spark, folder), 0.0002)):
         totals = sum(len(tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids) * r.rate * np.array(r.posterior) for r in mix.collect())
         assert (totals / totals.sum()).tolist() == pytest.approx(list(jobs.LANGUAGE_WEIGHTS.values()), abs=error)
 
