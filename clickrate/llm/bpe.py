@@ -10,6 +10,7 @@ table is recomputed from the edit until it agrees with the old one again).
 from __future__ import annotations
 
 import base64
+import struct
 
 import ahocorasick
 import numpy as np
@@ -37,7 +38,7 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
-        self.pairs = Memo(self._compatible, limit=2_000_000)
+        self.pairs = Memo(self._compatible, limit=500_000)
         self.halves: dict[int, tuple[int, int] | None] = {}
 
     def _merged(self, data: bytes, below: int) -> list[bytes]:
@@ -117,7 +118,7 @@ class PrefixEncoder:
             data = piece.encode("utf-8", "surrogatepass")
             whole = self.ranks.get(data)
             ids += [whole] if whole is not None else self.token_ids(self.last_tokens(data))
-        return np.array(ids, ID_TYPE).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -146,6 +147,11 @@ def _encoder(raw: bytes) -> TextEncoder:
     return TextEncoder(PrefixEncoder(parse_ranks(raw)))
 
 
+@for_one_stage
+def _tokens(raw: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(raw).items()}
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text as packed little-endian unsigned 32-bit integers.
 
@@ -160,7 +166,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(_encoder(ranks.value).encode)
 
-    return docs.withColumn(ids, encoded(F.coalesce(F.col(text), F.lit(""))))
+    # Spark repeats a deterministic function inside every other one that takes its result, such as the decoder.
+    return docs.withColumn(ids, encoded.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
@@ -171,7 +178,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str =
 
     @F.pandas_udf("binary")
     def decoded(packed: pd.Series) -> pd.Series:
-        token = _encoder(ranks.value).encoder.tokens.__getitem__
+        token = _tokens(ranks.value).__getitem__
         return packed.map(lambda p: None if p is None else b"".join(map(token, np.frombuffer(p, ID_TYPE).tolist())))
 
     return docs.withColumn(data, decoded(F.col(ids)))
